@@ -14,9 +14,10 @@ MICROS_PER_DAY = 86_400_000_000
 
 # A number as uploaded files and result files may spell it: optional ASCII sign, ASCII digits with
 # an optional decimal point (at least one digit), optional e/E exponent with an optional sign.
-NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# A cluster id in a result file: ASCII digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+NUMBER_PATTERN = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+# A cluster id in a result file: ASCII digits only. (\A and \z anchor the whole text; a bare $
+# would also match before a trailing carriage return.)
+DIGITS_PATTERN = r"\A[0-9]+\z"
 INT_MAX_TEXT = "2147483647"
 
 
