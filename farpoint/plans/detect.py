@@ -170,3 +170,43 @@ def both_flags(cl: Clustering, n_sigma: float = N_SIGMA) -> DataFrame:
 
 def select_cols(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*cols)
+
+
+@dataclass
+class FrozenModel:
+    """Everything needed to score new points without refitting, one small table per part.
+
+    ``prep``: group, mean_x, mean_y (fill values) and center/spread of each axis (scaler).
+    ``centres``: group, cluster_id, center_x, center_y. ``thresholds``: group, cluster_id,
+    threshold (null for a centre that had no training points).
+    """
+
+    prep: Settled
+    centres: Settled
+    thresholds: Settled
+    group: str
+    k: int
+
+
+def fit_frozen(points: DataFrame, group: str = "set_id", key: str = "point_id", k: int = K) -> FrozenModel:
+    """Fits fill values, scaler, fixed-start centres and per-cluster thresholds on ``points``."""
+    cl = cluster(prepare(points, group, key), k=k)
+    stats = cluster_stats(cl)
+    thr = sc.thresholds(stats.df, cl.group).select(group, "cluster_id", "threshold")
+    every = cl.centres.df.select(group, "cluster_id").join(thr, on=[group, "cluster_id"], how="left")
+    return FrozenModel(cl.prepared.model.model, cl.centres, settle(every), group, k)
+
+
+def score_frozen(points: DataFrame, model: FrozenModel) -> DataFrame:
+    """Scores points against a frozen model: fill, scale, nearest centre, distance, verdict.
+
+    Points of groups without a model get no row. A point is an outlier when its distance
+    exceeds the threshold of its centre; a centre without threshold flags nothing.
+    """
+    g = model.group
+    prepared = impute_and_scale(points, PreparedModel(stats=None, model=model.prep, group=g))
+    scored = km.assign(prepared, model.centres, [g], model.k)
+    thr = model.thresholds.df
+    thr = F.broadcast(thr) if model.thresholds.small else thr
+    out = scored.withColumn("distance", F.sqrt("d2")).drop("d2").join(thr, on=[g, "cluster_id"], how="left")
+    return out.withColumn("is_outlier", F.coalesce(F.col("distance") > F.col("threshold"), F.lit(False)))

@@ -7,6 +7,8 @@ map-side partial results, joined back as small tables.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from farpoint.operators import kmeans as km
 from farpoint.operators import neighbors as nb
 from farpoint.operators import points as pts
 from farpoint.operators import scoring as sc
-from farpoint.plans import detect
+from farpoint.plans import detect, sinks
+from farpoint.session import scratch_path
+from farpoint.sources import csv as csvio
 from farpoint.sources import tables
 
 GROUP = "set_id"
@@ -26,6 +30,10 @@ SWEEP_RADII = [0.05, 0.1, 0.2, 0.4]
 COST_KS = list(range(2, 9))
 GRID_SIDE = 0.1
 TOP_N = 10
+# Points measured before this instant train the frozen models; later points are scored.
+TRAINING_CUTOFF = "2026-03-01T00:00:00Z"
+# Sample size aimed at per set when fitting on a sample; smaller sets are used whole.
+SAMPLE_TARGET = 2000
 
 
 def latest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,11 +209,6 @@ def distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def scaled_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Euclidean results in standardized units, for drawing centres and threshold circles."""
-    return _euclidean(spark, tables_dir).select(GROUP, KEY, "sx", "sy", "cluster_id", "is_outlier")
-
-
 def outliers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per set and UTC day of measurement: points and Euclidean outliers."""
     flagged = _euclidean(spark, tables_dir, extra=("observed_at",))
@@ -447,3 +450,118 @@ def approx_distinct_coordinates(spark: SparkSession, tables_dir: str) -> DataFra
         F.count(F.lit(1)).alias("n_points"),
         F.approx_count_distinct(F.struct("x", "y"), 0.02).alias("n_distinct_approx"),
     )
+
+
+# --- jobs that write their results -----------------------------------------------------------
+
+
+def all_methods_flags(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The regular batch run: every point's three verdicts, stored per set, plus counts.
+
+    The results table is partitioned by set_id and written with dynamic partition overwrite, so
+    a rerun replaces the partitions of the sets it processed and leaves all others alone. Outlier
+    counts per set and method are written beside it.
+    """
+    out = output_dir or scratch_path(spark, "all-methods")
+    stored = sinks.store(
+        spark,
+        flags_of_all_methods(spark, tables_dir),
+        f"{out}/results",
+        partition_by=[GROUP],
+        replace_partitions=True,
+    )
+    counts = stored.groupBy(GROUP).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if("euclidean_outlier").alias("n_euclidean"),
+        F.count_if("mahalanobis_outlier").alias("n_mahalanobis"),
+        F.count_if("radius_outlier").alias("n_radius"),
+    )
+    sinks.store(spark, counts, f"{out}/outlier_counts", partition_by=[GROUP], replace_partitions=True)
+    return stored.select(
+        GROUP,
+        KEY,
+        "x",
+        "y",
+        "was_imputed",
+        "cluster_id",
+        "euclidean_outlier",
+        "mahalanobis_outlier",
+        "radius_outlier",
+    )
+
+
+def export_points_by_cluster(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Euclidean results written as one folder per set and cluster, read back whole."""
+    out = output_dir or scratch_path(spark, "points-by-cluster")
+    rows = _euclidean(spark, tables_dir).select(GROUP, "cluster_id", KEY, "x", "y", "is_outlier")
+    stored = sinks.store(spark, rows, f"{out}/clusters", partition_by=[GROUP, "cluster_id"])
+    return stored.select(GROUP, "cluster_id", KEY, "x", "y", "is_outlier")
+
+
+def results_csv_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Euclidean results written as headerless CSV per set and read back by the result reader."""
+    out = output_dir or scratch_path(spark, "csv-roundtrip")
+    rows = _euclidean(spark, tables_dir).select(GROUP, "x", "y", "cluster_id", "is_outlier")
+    path = f"{out}/csv"
+    csvio.write_results_csv(rows, path, fields=csvio.CLUSTERED_FIELDS, partition_by=[GROUP])
+    back = csvio.read_results_csv(spark, path, clustered=True, partition_schema=f"{GROUP} bigint")
+    return back.select(GROUP, "x", "y", "cluster_id", "is_outlier")
+
+
+def scaled_results(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Euclidean results in standardized units, written as headerless CSV per set."""
+    out = output_dir or scratch_path(spark, "scaled-results")
+    rows = _euclidean(spark, tables_dir).select(GROUP, KEY, "sx", "sy", "cluster_id", "is_outlier")
+    stored = sinks.store(spark, rows, f"{out}/results")
+    sinks.export_csv(stored, out, ["sx", "sy", "cluster_id", "is_outlier"], [GROUP])
+    return stored
+
+
+# --- frozen models --------------------------------------------------------------------------
+
+
+def _cutoff():
+    instant = datetime.fromisoformat(TRAINING_CUTOFF.replace("Z", "+00:00"))
+    return F.timestamp_micros(F.lit(int(instant.timestamp()) * 1_000_000))
+
+
+def _store_model(spark: SparkSession, model: detect.FrozenModel, path: str) -> detect.FrozenModel:
+    """Writes the model's parts under ``path`` and returns the model read back from there."""
+    parts = {}
+    for name in ("prep", "centres", "thresholds"):
+        settled = getattr(model, name)
+        settled.df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        parts[name] = detect.settle(spark.read.parquet(f"{path}/{name}"))
+    return detect.FrozenModel(parts["prep"], parts["centres"], parts["thresholds"], model.group, model.k)
+
+
+def frozen_set_model(spark: SparkSession, tables_dir: str, model_dir: str) -> detect.FrozenModel:
+    """Fits the per-set Euclidean models on points measured before the cutoff and stores them."""
+    cur = latest_points(spark, tables_dir)
+    training = cur.filter(F.col("observed_at") < _cutoff()).select(GROUP, KEY, "x", "y")
+    return _store_model(spark, detect.fit_frozen(training, GROUP, KEY), model_dir)
+
+
+def score_with_frozen_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scores points measured from the cutoff on against models fitted on earlier points."""
+    out = output_dir or scratch_path(spark, "frozen-model")
+    model = frozen_set_model(spark, tables_dir, f"{out}/model")
+    cur = latest_points(spark, tables_dir)
+    later = cur.filter(F.col("observed_at") >= _cutoff()).select(GROUP, KEY, "x", "y")
+    return detect.score_frozen(later, model).select(*DETECT_COLUMNS)
+
+
+def sample_fit_detect(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+    """Fits fill values, scaler, centres and thresholds on a random sample of each set, then
+    flags every point of the set with that model.
+
+    Each set is sampled at a rate aimed at about 2,000 points (small sets are used whole), with a
+    seeded hash of the point id, so a rerun draws the same sample.
+    """
+    cur = latest_points(spark, tables_dir).select(GROUP, KEY, "x", "y")
+    sizes = detect.settle(cur.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_n")))
+    rate = F.least(F.lit(1.0), F.lit(float(SAMPLE_TARGET)) / F.col("_n"))
+    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(KEY)), F.lit(1_000_000)).cast("double") / F.lit(1_000_000.0))
+    sample = cur.join(sizes.joinable(), on=GROUP).filter(draw < rate).drop("_n")
+    model = detect.fit_frozen(sample, GROUP, KEY)
+    return detect.score_frozen(cur, model).select(*DETECT_COLUMNS)
