@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.values import scaled, usable
@@ -22,28 +22,33 @@ from farpoint.operators.models import Settled, join_model, settle
 CURRENT_COLUMNS = ["point_id", "set_id", "x", "y", "observed_at", "received_at", "source"]
 
 
-def current_points(raw: DataFrame) -> DataFrame:
+VERSION_ORDER = ["received_at", "x", "y", "set_id", "observed_at", "source"]
+
+
+def version_key() -> Column:
+    """Comparable key of a point version: the later-preferred version has the greater key.
+
+    Struct comparison orders field by field with null lowest and NaN highest, the same order the
+    latest-version window uses.
+    """
+    return F.struct(*[F.col(c) for c in VERSION_ORDER])
+
+
+def current_points(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Latest version of each point in the ingested log.
 
     The kept row has the greatest ``received_at``; ties go to the greatest ``x`` and then ``y``,
     where null sorts lowest and NaN highest. Values are kept unchanged. ``n_rows`` counts every raw
-    row of the point, verbatim copies included.
+    row of the point, verbatim copies included. ``keep`` names extra columns carried along.
 
     One hash exchange on ``point_id`` followed by a sorted window: the rows of one point meet in
     one task, and a point only has a handful of versions.
     """
-    order = [
-        F.col("received_at").desc_nulls_last(),
-        F.col("x").desc_nulls_last(),
-        F.col("y").desc_nulls_last(),
-        F.col("set_id").desc_nulls_last(),
-        F.col("observed_at").desc_nulls_last(),
-        F.col("source").desc_nulls_last(),
-    ]
+    order = [F.col(c).desc_nulls_last() for c in VERSION_ORDER]
     by_point = Window.partitionBy("point_id").orderBy(*order)
     whole = by_point.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        raw.select(*CURRENT_COLUMNS)
+        raw.select(*CURRENT_COLUMNS, *(keep or []))
         .withColumn("_rank", F.row_number().over(by_point))
         .withColumn("n_rows", F.count(F.lit(1)).over(whole))
         .filter(F.col("_rank") == 1)

@@ -520,7 +520,7 @@ def scaled_results(spark: SparkSession, tables_dir: str, output_dir: str | None
 # --- frozen models --------------------------------------------------------------------------
 
 
-def _cutoff():
+def training_cutoff():
     instant = datetime.fromisoformat(TRAINING_CUTOFF.replace("Z", "+00:00"))
     return F.timestamp_micros(F.lit(int(instant.timestamp()) * 1_000_000))
 
@@ -538,7 +538,7 @@ def _store_model(spark: SparkSession, model: detect.FrozenModel, path: str) -> d
 def frozen_set_model(spark: SparkSession, tables_dir: str, model_dir: str) -> detect.FrozenModel:
     """Fits the per-set Euclidean models on points measured before the cutoff and stores them."""
     cur = latest_points(spark, tables_dir)
-    training = cur.filter(F.col("observed_at") < _cutoff()).select(GROUP, KEY, "x", "y")
+    training = cur.filter(F.col("observed_at") < training_cutoff()).select(GROUP, KEY, "x", "y")
     return _store_model(spark, detect.fit_frozen(training, GROUP, KEY), model_dir)
 
 
@@ -547,7 +547,7 @@ def score_with_frozen_model(spark: SparkSession, tables_dir: str, output_dir: st
     out = output_dir or scratch_path(spark, "frozen-model")
     model = frozen_set_model(spark, tables_dir, f"{out}/model")
     cur = latest_points(spark, tables_dir)
-    later = cur.filter(F.col("observed_at") >= _cutoff()).select(GROUP, KEY, "x", "y")
+    later = cur.filter(F.col("observed_at") >= training_cutoff()).select(GROUP, KEY, "x", "y")
     return detect.score_frozen(later, model).select(*DETECT_COLUMNS)
 
 

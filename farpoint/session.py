@@ -62,5 +62,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    return os.path.join(tables_dir, f"{name}.parquet")

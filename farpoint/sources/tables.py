@@ -57,3 +57,17 @@ def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Result folders written by earlier detection runs, one row per text line."""
     return table(spark, tables_dir, "result_lines").select(*RESULT_LINE_COLUMNS)
+
+
+def table_path(tables_dir: str, name: str) -> str:
+    """Where a table's Parquet data lives."""
+    return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def stream_source(tables_dir: str, name: str) -> str:
+    """A file-stream source path for a table: a glob matching its Parquet file or folder.
+
+    The streaming file source wants a folder or a glob; a one-character class turns the table's
+    own path into a glob that matches exactly that path.
+    """
+    return os.path.join(tables_dir, f"{name}.parque[t]")
