@@ -1,0 +1,81 @@
+"""Each job against its DuckDB statement, on the smallest tables and on the odd tables."""
+
+from __future__ import annotations
+
+import os
+
+import duckdb
+import pytest
+
+from farpoint.plans import file_queries as fq
+from farpoint.plans import log_queries as lq
+from farpoint.plans import point_queries as pq
+from farpoint.plans import reference_sql as ref
+from farpoint.plans import result_queries as rq
+from tests.compare import assert_same_rows
+
+TABLES = ["point_sets", "raw_points", "csv_lines", "result_lines"]
+
+CASES = [
+    (pq.current_points, ref.LATEST_POINT_VERSIONS_SQL, ["point_id"]),
+    (pq.column_means, ref.SET_COLUMN_MEANS_SQL, ["set_id"]),
+    (pq.impute_row_mean, ref.WHOLE_ROW_IMPUTATION_SQL, ["point_id"]),
+    (pq.fit_scaler, ref.SET_SCALERS_SQL, ["set_id"]),
+    (pq.standardize_points, ref.STANDARDIZED_POINTS_SQL, ["point_id"]),
+    (pq.radius_neighbor_counts, ref.NEIGHBOR_COUNTS_BRUTE_FORCE_SQL, ["point_id"]),
+    (pq.detect_radius, ref.RADIUS_FLAGS_BRUTE_FORCE_SQL, ["point_id"]),
+    (pq.radius_sweep, ref.RADIUS_SWEEP_BRUTE_FORCE_SQL, ["set_id", "radius"]),
+    (pq.duplicate_coordinate_groups, ref.SHARED_COORDINATES_SQL, ["set_id", "x", "y"]),
+    (lq.point_quality_report, ref.POINT_LOG_QUALITY_SQL, ["set_id"]),
+    (lq.batch_load_report, ref.HOURLY_LOAD_REPORT_SQL, ["batch_id"]),
+    (lq.orphan_points, ref.UNREGISTERED_SET_POINTS_SQL, ["point_id"]),
+    (lq.merge_point_batches, ref.LATEST_POINT_VERSIONS_WITHOUT_COUNT_SQL, ["point_id"]),
+    (fq.parse_point_lines, ref.PARSED_POINT_LINES_SQL, ["file_id", "line_no"]),
+    (fq.complete_points, ref.COMPLETE_POINT_LINES_SQL, ["file_id", "line_no"]),
+    (fq.rejected_point_lines, ref.REJECTED_POINT_LINES_SQL, ["file_id", "line_no"]),
+    (fq.csv_file_quality, ref.UPLOADED_FILE_QUALITY_SQL, ["file_id"]),
+    (fq.ingest_point_files, ref.LOADED_POINT_FILES_SQL, ["file_id", "line_no"]),
+    (rq.parse_result_lines, ref.PARSED_RESULT_LINES_SQL, ["run_id", "part_file", "line_no"]),
+    (rq.rejected_result_lines, ref.REJECTED_RESULT_LINES_SQL, ["run_id", "part_file", "line_no"]),
+    (rq.result_run_summary, ref.RESULT_FOLDER_SUMMARY_SQL, ["run_id"]),
+    (rq.result_cluster_sizes, ref.RESULT_CLUSTER_SIZES_SQL, ["run_id", "cluster_id"]),
+    (rq.compare_result_files, ref.RESULT_METHOD_COMPARISON_SQL, ["job_id", "method"]),
+    (rq.result_threshold_brackets, ref.RESULT_THRESHOLD_BRACKETS_SQL, ["run_id", "cluster_id"]),
+]
+
+
+def _duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, t + '.parquet')}')")
+    return con
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql, keys):
+    tables_dir = os.path.join(data_root, folder)
+    got = job(spark, tables_dir).toPandas()
+    expected = _duck(tables_dir).sql(sql).df()
+    assert_same_rows(got, expected, keys)
+
+
+def test_grid_cells_follow_standardized_points(spark, small_dir):
+    """Cells are floor(s / 0.1) of the standardized coordinates, which the SQL above checks.
+
+    (A point whose exact standardized value is 0 sits on a cell edge, where the last bit of the
+    fitted mean decides its cell; comparing with the job's own coordinates keeps that apart.)
+    """
+    import numpy as np
+    import pandas as pd
+
+    std = pq.standardize_points(spark, small_dir).toPandas()
+    expected = (
+        std.assign(cell_x=np.floor(std.sx / 0.1).astype("int64"), cell_y=np.floor(std.sy / 0.1).astype("int64"))
+        .groupby(["set_id", "cell_x", "cell_y"], as_index=False)
+        .size()
+        .rename(columns={"size": "n_points"})
+    )
+    got = pq.grid_cell_counts(spark, small_dir).toPandas()
+    assert_same_rows(got, pd.DataFrame(expected), ["set_id", "cell_x", "cell_y"])
