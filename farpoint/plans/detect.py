@@ -37,9 +37,18 @@ class Prepared:
 
 
 def prepare(points: DataFrame, group: str = "set_id", key: str = "point_id") -> Prepared:
-    """Fill incomplete points with their group's mean point and standardize both axes."""
-    model = fit_preparation(points, group)
-    std = impute_and_scale(points, model).persist(StorageLevel.MEMORY_AND_DISK)
+    """Fill incomplete points with their group's mean point and standardize both axes.
+
+    The input is cached while the fill values and scaler are fitted, so its upstream work (for
+    the point log, the shuffle that keeps each point's latest version) runs once; the
+    standardized table is then cached from it and the input released. Lost cache blocks are
+    recomputed from lineage.
+    """
+    source = points.persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_preparation(source, group)
+    std = impute_and_scale(source, model).persist(StorageLevel.MEMORY_AND_DISK)
+    std.count()
+    source.unpersist()
     return Prepared(std, model, group, key)
 
 
