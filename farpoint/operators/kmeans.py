@@ -126,19 +126,23 @@ def fit_kmeans(
     return _fit_distributed(pts, group, start.df, k, max_rounds, tol, model_keys)
 
 
-def _round_sums(pts: DataFrame, group: list[str], wide: DataFrame, k: int, model_keys: list[str]) -> DataFrame:
-    """Per model and nearest centre: coordinate sums and point count (combined map-side)."""
-    cid, _ = nearest(k)
-    return (
-        pts.join(wide, on=group)
-        .select(*model_keys, cid.alias("cluster_id"), "sx", "sy")
-        .groupBy(*model_keys, "cluster_id")
-        .agg(
-            F.sum("sx").alias("_sum_x"),
-            F.sum("sy").alias("_sum_y"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-    )
+class _RoundPlan:
+    """Column expressions of one Lloyd round, built once and reused by every round.
+
+    Building expressions costs a round trip to the JVM per node; a round only swaps the centres
+    table, so the expressions are made once per fit.
+    """
+
+    def __init__(self, k: int, model_keys: list[str]):
+        self.keys = [F.col(c) for c in model_keys]
+        self.cid = nearest(k)[0].alias("cluster_id")
+        self.sums = [F.sum("sx").alias("_sum_x"), F.sum("sy").alias("_sum_y"), F.count(F.lit(1)).alias("_n")]
+        self.group_keys = [*model_keys, "cluster_id"]
+
+    def sums_for(self, pts: DataFrame, group: list[str], wide: DataFrame) -> DataFrame:
+        """Per model and nearest centre: coordinate sums and point count (combined map-side)."""
+        chosen = pts.join(wide, on=group).select(*self.keys, self.cid, "sx", "sy")
+        return chosen.groupBy(*self.group_keys).agg(*self.sums)
 
 
 def _wide_schema(model_keys: list[str], key_types: dict, k: int) -> T.StructType:
@@ -158,6 +162,7 @@ def _fit_on_driver(pts, group, init, k, max_rounds, tol, model_keys) -> Settled:
     cent = init.toArrow().to_pandas()
     cent["rounds"] = 0
     cent["done"] = False
+    plan = _RoundPlan(k, model_keys)
     for r in range(1, max_rounds + 1):
         active = cent[~cent["done"]]
         if active.empty:
@@ -169,7 +174,7 @@ def _fit_on_driver(pts, group, init, k, max_rounds, tol, model_keys) -> Settled:
                 wide_pdf[name] = wide[(src, i)].to_numpy(dtype="float64") if (src, i) in wide.columns else np.nan
         table = pa.Table.from_pandas(wide_pdf[wide_schema.names], preserve_index=False)
         wide_df = local_table(spark, table, wide_schema)
-        sums = _round_sums(pts, group, F.broadcast(wide_df), k, model_keys).toArrow().to_pandas()
+        sums = plan.sums_for(pts, group, F.broadcast(wide_df)).toArrow().to_pandas()
         merged = active.drop(columns=["rounds", "done"]).merge(sums, on=[*model_keys, "cluster_id"], how="left")
         n = merged["_n"].fillna(0).to_numpy(dtype="float64")
         has = n > 0
@@ -203,9 +208,10 @@ def _fit_distributed(pts, group, init, k, max_rounds, tol, model_keys) -> Settle
     state = init.select(*model_keys, "cluster_id", "center_x", "center_y", F.lit(0).alias("rounds"), F.lit(False).alias("done"))
     lineage_dir(pts.sparkSession)
     state = state.checkpoint(eager=True)
+    plan = _RoundPlan(k, model_keys)
     for r in range(1, max_rounds + 1):
         active = state.filter(~F.col("done"))
-        sums = _round_sums(pts, group, widen(active, model_keys, k), k, model_keys)
+        sums = plan.sums_for(pts, group, widen(active, model_keys, k))
         moved = active.join(sums, on=[*model_keys, "cluster_id"], how="left")
         new_x = F.coalesce(F.col("_sum_x") / F.col("_n"), F.col("center_x"))
         new_y = F.coalesce(F.col("_sum_y") / F.col("_n"), F.col("center_y"))
