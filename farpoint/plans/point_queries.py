@@ -220,7 +220,7 @@ def outliers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_outlier_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending channel (trimmed, lower-cased): sets, points and Euclidean outliers."""
     flagged = _euclidean(spark, tables_dir, extra=("source",))
-    norm = F.lower(F.trim(F.col("source")))
+    norm = F.lower(F.regexp_replace(F.col("source"), r"\A\s+|\s+\z", ""))
     return flagged.groupBy(norm.alias("source")).agg(
         F.count_distinct(GROUP).alias("n_sets"),
         F.count(F.lit(1)).alias("n_points"),
