@@ -29,9 +29,10 @@ class Settled:
         return F.broadcast(self.df) if self.small else self.df
 
 
-def settle(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Settled:
+def settle(df: DataFrame, max_rows: int | None = None) -> Settled:
     """Compute a model table once and cut its lineage, checking its size on the way."""
     spark = df.sparkSession
+    max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows <= max_rows:
         return Settled(spark.createDataFrame(head, schema=df.schema), True)
