@@ -219,3 +219,63 @@ def score_frozen(points: DataFrame, model: FrozenModel) -> DataFrame:
     thr = F.broadcast(thr) if model.thresholds.small else thr
     out = scored.withColumn("distance", F.sqrt("d2")).drop("d2").join(thr, on=[g, "cluster_id"], how="left")
     return out.withColumn("is_outlier", F.coalesce(F.col("distance") > F.col("threshold"), F.lit(False)))
+
+
+# --- one-call detectors for any table of points ----------------------------------------------
+
+
+def _points_frame(points: DataFrame, group: str | None, key: str | None, cols: tuple[str, str]) -> tuple[DataFrame, str, str]:
+    """Adds a constant group and a row key when the caller has none, and names the coordinates."""
+    df = points
+    if cols != ("x", "y"):
+        df = df.withColumnRenamed(cols[0], "x").withColumnRenamed(cols[1], "y")
+    if group is None:
+        df, group = df.withColumn("_group", F.lit(0).cast("long")), "_group"
+    if key is None:
+        df, key = df.withColumn("_key", F.monotonically_increasing_id()), "_key"
+    return df, group, key
+
+
+def detect_euclidean(
+    points: DataFrame,
+    group: str | None = None,
+    key: str | None = None,
+    cols: tuple[str, str] = ("x", "y"),
+    k: int = K,
+    n_sigma: float = N_SIGMA,
+    seed: int | None = None,
+) -> DataFrame:
+    """Flags points farther from their k-means centre than mean + n_sigma deviations.
+
+    ``group`` names the column whose values get separate models (None: one model for the whole
+    table); ``key`` orders the points for the fixed start (None: a generated row id).
+    """
+    df, g, kk = _points_frame(points, group, key, cols)
+    return euclidean_flags(cluster(prepare(df, g, kk), k=k, seed=seed), n_sigma=n_sigma)
+
+
+def detect_mahalanobis(
+    points: DataFrame,
+    group: str | None = None,
+    key: str | None = None,
+    cols: tuple[str, str] = ("x", "y"),
+    k: int = K,
+    n_sigma: float = N_SIGMA,
+    seed: int | None = None,
+) -> DataFrame:
+    """Flags points whose Mahalanobis distance to their centre exceeds mean + n_sigma deviations."""
+    df, g, kk = _points_frame(points, group, key, cols)
+    return mahalanobis_flags(cluster(prepare(df, g, kk), k=k, seed=seed), n_sigma=n_sigma)
+
+
+def detect_radius(
+    points: DataFrame,
+    radius: float,
+    min_neighbors: int,
+    group: str | None = None,
+    key: str | None = None,
+    cols: tuple[str, str] = ("x", "y"),
+) -> DataFrame:
+    """Flags points with fewer than ``min_neighbors`` others within ``radius`` (standardized)."""
+    df, g, kk = _points_frame(points, group, key, cols)
+    return radius_flags(prepare(df, g, kk), radius=radius, min_neighbors=min_neighbors)
