@@ -43,11 +43,6 @@ def zero_signless(c: str | Column) -> Column:
     return F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c)
 
 
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, or null when den is null or zero (never an error under ANSI mode)."""
-    return F.when(den.isNull() | (den == F.lit(0)), F.lit(None).cast("double")).otherwise(num / den)
-
-
 def scaled(value: Column, center: Column, spread: Column) -> Column:
     """(value - center) / spread, and 0 where the spread is 0 or null."""
     return F.when(spread.isNull() | (spread == F.lit(0.0)), F.lit(0.0)).otherwise((value - center) / spread)

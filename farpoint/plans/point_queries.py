@@ -565,3 +565,29 @@ def sample_fit_detect(spark: SparkSession, tables_dir: str, seed: int = 7) -> Da
     sample = cur.join(sizes.joinable(), on=GROUP).filter(draw < rate).drop("_n")
     model = detect.fit_frozen(sample, GROUP, KEY)
     return detect.score_frozen(cur, model).select(*DETECT_COLUMNS)
+
+
+# --- how stable the verdicts are -------------------------------------------------------------
+
+MARGINS = [0.01, 0.05, 0.10]
+
+
+def threshold_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per set and cluster: points whose distance lies within 1%, 5% and 10% of the threshold.
+
+    Points this close to the threshold change verdict when the data or the fit moves a little,
+    so large counts mark clusters whose flags are fragile. Counted on both sides of the
+    threshold, outliers and inliers alike, in one pass over the Euclidean results.
+    """
+    flagged = _euclidean(spark, tables_dir)
+    gap = F.abs(F.col("distance") - F.col("threshold"))
+    within = [
+        F.count_if(gap <= F.lit(m) * F.col("threshold")).alias(f"n_within_{int(round(m * 100))}pct")
+        for m in MARGINS
+    ]
+    return flagged.groupBy(GROUP, "cluster_id").agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.first("threshold").alias("threshold"),
+        F.count_if("is_outlier").alias("n_outliers"),
+        *within,
+    )
