@@ -176,6 +176,22 @@ def both_flags(cl: Clustering, n_sigma: float = N_SIGMA) -> DataFrame:
     ).drop("can_flag", "m_can_flag")
 
 
+@dataclass
+class FrozenModel:
+    """Everything needed to score new points without refitting, one small table per part.
+
+    ``prep``: group, mean_x, mean_y (fill values) and center/spread of each axis (scaler).
+    ``centres``: group, cluster_id, center_x, center_y. ``thresholds``: group, cluster_id,
+    threshold (null for a centre that had no training points).
+    """
+
+    prep: Settled
+    centres: Settled
+    thresholds: Settled
+    group: str
+    k: int
+
+
 def fit_frozen(points: DataFrame, group: str = "set_id", key: str = "point_id", k: int = K) -> FrozenModel:
     """Fits fill values, scaler, fixed-start centres and per-cluster thresholds on ``points``."""
     cl = cluster(prepare(points, group, key), k=k)
