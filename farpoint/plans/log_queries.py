@@ -6,18 +6,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from farpoint.functions.values import MICROS_PER_HOUR, nonfinite, usable, zero_signless
+from farpoint.operators import keyed
 from farpoint.operators import points as pts
 from farpoint.operators.models import settle
-from farpoint.session import lineage_dir, scratch_path
+from farpoint.session import scratch_path
 from farpoint.sources import tables
 
-# Buckets of the keyed point table; a merge rewrites only the buckets its rows fall in.
-MERGE_BUCKETS = 64
-
-
 def is_late(received: str = "received_at", observed: str = "observed_at"):
     """Arrived more than one hour after measurement; a null measurement time is not late."""
     gap = F.unix_micros(F.col(received)) - F.unix_micros(F.col(observed))
@@ -122,42 +118,24 @@ def orphan_points(spark: SparkSession, tables_dir: str, output_dir: str | None =
 # --- keyed upsert of hourly loads -------------------------------------------------------------
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def merge_batches(spark: SparkSession, batches: DataFrame, table_dir: str, buckets: int = MERGE_BUCKETS) -> None:
+def merge_batches(spark: SparkSession, batches: DataFrame, table_dir: str) -> None:
     """Upserts rows of the point log into a table keyed by point_id under ``table_dir``.
 
     A stored row is replaced only by a version the latest-version rule prefers, so re-applying a
-    batch or applying batches in another order gives the same table. Only the buckets that the
-    new rows fall in are read and rewritten (dynamic partition overwrite); the merged rows are
-    checkpointed first so a bucket is never read and overwritten by the same job. The highest
-    applied batch_id is appended to ``applied_batches``.
+    batch or applying batches in another order gives the same table. Only the key ranges that
+    the new rows fall in are rewritten (see :mod:`farpoint.operators.keyed`). The highest applied
+    batch_id is stored with every row it changed and appended to ``applied_batches``.
     """
     points_path = os.path.join(table_dir, "points")
-    log_path = os.path.join(table_dir, "applied_batches")
-    bucket = F.pmod(F.xxhash64("point_id"), F.lit(buckets)).cast("int")
-    incoming = batches.select(*pts.CURRENT_COLUMNS).withColumn("bucket", bucket)
-    stored = _read_or_none(spark, points_path)
-    candidates = incoming
-    if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        old = stored.join(F.broadcast(touched), on="bucket", how="left_semi").select(*pts.CURRENT_COLUMNS, "bucket")
-        candidates = old.unionByName(incoming)
-    merged = pts.current_points(candidates.drop("bucket")).drop("n_rows").withColumn("bucket", bucket)
-    lineage_dir(spark)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(points_path)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return
+    changes = keyed.version_changes(spark, batches, points_path).persist()
+    keyed.store_versions(spark, changes, points_path, int(last))
+    changes.unpersist()
+    spark.createDataFrame([(int(last),)], "last_batch_id long").write.mode("append").parquet(
+        os.path.join(table_dir, "applied_batches")
     )
-    batches.agg(F.max("batch_id").alias("last_batch_id")).write.mode("append").parquet(log_path)
 
 
 def merge_point_batches(

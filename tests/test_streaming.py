@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from farpoint.plans import point_queries as pq
-from farpoint.streaming import jobs, state
+from farpoint.operators import keyed
+from farpoint.streaming import jobs
 from tests import brute
 from tests.compare import assert_same_rows
 
@@ -101,10 +102,10 @@ def test_scores_match_frozen_batch_scoring(spark, raw, scratch, data_root):
 def test_replayed_micro_batch_changes_nothing(spark, scratch):
     path = os.path.join(scratch, "sums")
     d1 = spark.createDataFrame([(1, 2), (2, 5)], "k long, n long")
-    state.apply_deltas(spark, d1, path, ["k"], ["n"], batch_id=0)
+    keyed.apply_deltas(spark, d1, path, ["k"], ["n"], batch_id=0)
     d2 = spark.createDataFrame([(1, 1), (3, 1)], "k long, n long")
-    state.apply_deltas(spark, d2, path, ["k"], ["n"], batch_id=1)
-    state.apply_deltas(spark, d2, path, ["k"], ["n"], batch_id=1)  # the same micro-batch again
+    keyed.apply_deltas(spark, d2, path, ["k"], ["n"], batch_id=1)
+    keyed.apply_deltas(spark, d2, path, ["k"], ["n"], batch_id=1)  # the same micro-batch again
     got = {r.k: r.n for r in spark.read.parquet(path).collect()}
     assert got == {1: 3, 2: 5, 3: 1}
 
