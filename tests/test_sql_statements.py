@@ -10,7 +10,7 @@ import pytest
 from farpoint.plans import file_queries as fq
 from farpoint.plans import log_queries as lq
 from farpoint.plans import point_queries as pq
-from farpoint.plans import reference_sql as ref
+from farpoint.plans import sql_statements as ref
 from farpoint.plans import result_queries as rq
 from tests.compare import assert_same_rows
 
@@ -54,7 +54,7 @@ def _duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql, keys):
+def test_job_matches_its_sql_statement(spark, data_root, folder, job, sql, keys):
     tables_dir = os.path.join(data_root, folder)
     got = job(spark, tables_dir).toPandas()
     expected = _duck(tables_dir).sql(sql).df()
