@@ -465,7 +465,7 @@ def all_methods_flags(spark: SparkSession, tables_dir: str, output_dir: str | No
     out = output_dir or scratch_path(spark, "all-methods")
     stored = sinks.store(
         spark,
-        flags_of_all_methods(spark, tables_dir),
+        sinks.balanced(flags_of_all_methods(spark, tables_dir), [GROUP], KEY),
         f"{out}/results",
         partition_by=[GROUP],
         replace_partitions=True,
@@ -494,6 +494,7 @@ def export_points_by_cluster(spark: SparkSession, tables_dir: str, output_dir: s
     """Euclidean results written as one folder per set and cluster, read back whole."""
     out = output_dir or scratch_path(spark, "points-by-cluster")
     rows = _euclidean(spark, tables_dir).select(GROUP, "cluster_id", KEY, "x", "y", "is_outlier")
+    rows = sinks.balanced(rows, [GROUP, "cluster_id"], KEY)
     stored = sinks.store(spark, rows, f"{out}/clusters", partition_by=[GROUP, "cluster_id"])
     return stored.select(GROUP, "cluster_id", KEY, "x", "y", "is_outlier")
 
@@ -501,9 +502,9 @@ def export_points_by_cluster(spark: SparkSession, tables_dir: str, output_dir: s
 def results_csv_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Euclidean results written as headerless CSV per set and read back by the result reader."""
     out = output_dir or scratch_path(spark, "csv-roundtrip")
-    rows = _euclidean(spark, tables_dir).select(GROUP, "x", "y", "cluster_id", "is_outlier")
+    rows = _euclidean(spark, tables_dir).select(GROUP, KEY, "x", "y", "cluster_id", "is_outlier")
     path = f"{out}/csv"
-    csvio.write_results_csv(rows, path, fields=csvio.CLUSTERED_FIELDS, partition_by=[GROUP])
+    csvio.write_results_csv(sinks.balanced(rows, [GROUP], KEY), path, fields=csvio.CLUSTERED_FIELDS, partition_by=[GROUP])
     back = csvio.read_results_csv(spark, path, clustered=True, partition_schema=f"{GROUP} bigint")
     return back.select(GROUP, "x", "y", "cluster_id", "is_outlier")
 
@@ -513,7 +514,7 @@ def scaled_results(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = output_dir or scratch_path(spark, "scaled-results")
     rows = _euclidean(spark, tables_dir).select(GROUP, KEY, "sx", "sy", "cluster_id", "is_outlier")
     stored = sinks.store(spark, rows, f"{out}/results")
-    sinks.export_csv(stored, out, ["sx", "sy", "cluster_id", "is_outlier"], [GROUP])
+    sinks.export_csv(stored, out, ["sx", "sy", "cluster_id", "is_outlier"], [GROUP], KEY)
     return stored
 
 
