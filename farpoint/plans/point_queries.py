@@ -592,3 +592,23 @@ def threshold_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if("is_outlier").alias("n_outliers"),
         *within,
     )
+
+
+def frozen_model_drift(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per set: how the verdicts on points measured from the cutoff on differ between the frozen
+    model and the detector refitted on all points, to judge when frozen models need refitting.
+
+    One row per set with scored points: n_points, n_outliers_frozen, n_outliers_refit and
+    n_changed, the points whose verdict differs.
+    """
+    frozen = score_with_frozen_model(spark, tables_dir, output_dir).select(
+        GROUP, KEY, F.col("is_outlier").alias("frozen_flag")
+    )
+    refit = _euclidean(spark, tables_dir).select(KEY, F.col("is_outlier").alias("refit_flag"))
+    both = frozen.join(refit, on=KEY)
+    return both.groupBy(GROUP).agg(
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if("frozen_flag").alias("n_outliers_frozen"),
+        F.count_if("refit_flag").alias("n_outliers_refit"),
+        F.count_if(F.col("frozen_flag") != F.col("refit_flag")).alias("n_changed"),
+    )

@@ -73,3 +73,13 @@ def test_frozen_model_is_stored(spark, small_dir, scratch):
     pq.score_with_frozen_model(spark, small_dir, scratch)
     for part in ("prep", "centres", "thresholds"):
         assert spark.read.parquet(os.path.join(scratch, "model", part)).count() > 0
+
+
+def test_frozen_model_drift_counts_changed_verdicts(spark, small_dir, scratch):
+    drift = pq.frozen_model_drift(spark, small_dir, scratch).toPandas().set_index("set_id")
+    frozen = pq.score_with_frozen_model(spark, small_dir, os.path.join(scratch, "again")).toPandas()
+    refit = pq.detect_euclidean(spark, small_dir).toPandas()
+    m = frozen.merge(refit[["point_id", "is_outlier"]], on="point_id", suffixes=("_f", "_r"))
+    changed = (m.is_outlier_f != m.is_outlier_r).groupby(m.set_id).sum()
+    assert (drift.n_changed == changed.reindex(drift.index)).all()
+    assert (drift.n_points == m.groupby("set_id").size().reindex(drift.index)).all()
