@@ -146,6 +146,12 @@ class _RoundPlan:
 
 
 def _fit_on_driver(pts, group, init, k, max_rounds, tol, model_keys) -> Settled:
+    """Lloyd rounds whose centres (at most the broadcast bound of rows) are kept on the driver.
+
+    Each round broadcasts one wide row of centres per active model, runs one aggregation over
+    the cached points and brings back the per-centre sums; models that have converged drop out
+    of later rounds.
+    """
     spark = pts.sparkSession
     key_fields = [f for f in init.schema.fields if f.name in model_keys]
     wide_schema = T.StructType(
@@ -197,6 +203,7 @@ def _fit_on_driver(pts, group, init, k, max_rounds, tol, model_keys) -> Settled:
 
 
 def _fit_distributed(pts, group, init, k, max_rounds, tol, model_keys) -> Settled:
+    """Lloyd rounds for centre tables too large to broadcast: state checkpointed every round."""
     state = init.select(*model_keys, "cluster_id", "center_x", "center_y", F.lit(0).alias("rounds"), F.lit(False).alias("done"))
     lineage_dir(pts.sparkSession)
     state = state.checkpoint(eager=True)
