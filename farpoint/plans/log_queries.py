@@ -14,49 +14,85 @@ from farpoint.operators.models import settle
 from farpoint.session import scratch_path
 from farpoint.sources import tables
 
-def is_late(received: str = "received_at", observed: str = "observed_at"):
+def is_late_at(received, observed):
     """Arrived more than one hour after measurement; a null measurement time is not late."""
-    gap = F.unix_micros(F.col(received)) - F.unix_micros(F.col(observed))
+    gap = F.unix_micros(received) - F.unix_micros(observed)
     return F.coalesce(gap > F.lit(MICROS_PER_HOUR), F.lit(False))
 
 
+def is_late(received: str = "received_at", observed: str = "observed_at"):
+    return is_late_at(F.col(received), F.col(observed))
+
+
 def point_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per set: copies, re-deliveries, corrections, missing values, late rows, registry match.
 
-    The log is hash-partitioned by point_id once; the distinct-row, distinct-value and
-    latest-version steps all group by point_id and reuse that partitioning, so the report costs
-    one shuffle of the log plus a small per-set aggregation.
+    The log is hash-partitioned by point_id once. Every later step groups by keys that include
+    point_id (distinct rows, distinct values, each point's latest version as the maximum of its
+    version key), so none of them shuffles the log again; only the small per-set results move.
     """
     raw = tables.raw_points(spark, tables_dir).repartition("point_id")
     cols = list(tables.RAW_POINT_COLUMNS)
+    version = F.struct(*[F.col(c) for c in pts.VERSION_ORDER])
     rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
     values = rows.groupBy("point_id", "set_id", zero_signless("x").alias("nx"), zero_signless("y").alias("ny")).agg(
-        F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct")
+        F.sum("_c").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), F.max(version).alias("_v")
     )
-    per_point = values.groupBy("point_id", "set_id").agg(
+    per_point_set = values.groupBy("point_id", "set_id").agg(
         F.sum("_rows").alias("n_rows"),
         F.sum("_distinct").alias("n_distinct"),
         F.count(F.lit(1)).alias("n_values"),
+        F.max("_v").alias("_v"),
+    )
+    # One row per point: its per-set counts (a point's rows name one set, rarely a few) and its
+    # latest version; exploding both into per-set contributions avoids forking the plan, which
+    # would read and shuffle the log a second time.
+    per_point = per_point_set.groupBy("point_id").agg(
+        F.collect_list(F.struct("set_id", "n_rows", "n_distinct", "n_values")).alias("_sets"),
+        F.max("_v").alias("v"),
     )
-    per_set = per_point.groupBy("set_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_points"),
-        F.sum(F.col("n_rows") - F.col("n_distinct")).alias("n_copies"),
-        F.count_if(F.col("n_distinct") >= 2).alias("n_redelivered"),
-        F.count_if(F.col("n_values") >= 2).alias("n_corrected"),
+    v = F.col("v")
+    missing = ~(usable(v["x"]) & usable(v["y"]))
+    nonfin = nonfinite(v["x"]) | nonfinite(v["y"])
+    late = is_late_at(v["received_at"], v["observed_at"])
+    zero_l = F.lit(0).cast("long")
+    one = F.lit(1).cast("long")
+    from_sets = F.transform(
+        "_sets",
+        lambda e: F.struct(
+            e["set_id"].alias("set_id"),
+            e["n_rows"].alias("n_rows"),
+            one.alias("n_points"),
+            (e["n_rows"] - e["n_distinct"]).alias("n_copies"),
+            F.when(e["n_distinct"] >= 2, one).otherwise(zero_l).alias("n_redelivered"),
+            F.when(e["n_values"] >= 2, one).otherwise(zero_l).alias("n_corrected"),
+            zero_l.alias("n_missing"),
+            zero_l.alias("n_nonfinite"),
+            zero_l.alias("n_late"),
+            F.lit(False).alias("_current"),
+        ),
     )
-    cur = pts.current_points(raw)
-    missing = ~(usable("x") & usable("y"))
-    current = cur.groupBy("set_id").agg(
-        F.count_if(missing).alias("n_missing"),
-        F.count_if(nonfinite("x") | nonfinite("y")).alias("n_nonfinite"),
-        F.count_if(is_late()).alias("n_late"),
+    from_latest = F.struct(
+        v["set_id"].alias("set_id"),
+        zero_l.alias("n_rows"),
+        zero_l.alias("n_points"),
+        zero_l.alias("n_copies"),
+        zero_l.alias("n_redelivered"),
+        zero_l.alias("n_corrected"),
+        F.when(missing, one).otherwise(zero_l).alias("n_missing"),
+        F.when(nonfin, one).otherwise(zero_l).alias("n_nonfinite"),
+        F.when(late, one).otherwise(zero_l).alias("n_late"),
+        F.lit(True).alias("_current"),
     )
+    parts = per_point.select(F.explode(F.concat(from_sets, F.array(from_latest))).alias("p")).select("p.*")
+    sums = ["n_rows", "n_points", "n_copies", "n_redelivered", "n_corrected", "n_missing", "n_nonfinite", "n_late"]
+    per_set = parts.groupBy("set_id").agg(
+        *[F.sum(c).alias(c) for c in sums], F.max(F.col("_current") == F.lit(False)).alias("_in_log")
+    ).filter(F.col("_in_log"))
     registry = settle(tables.point_sets(spark, tables_dir).select("set_id", F.lit(True).alias("_known")))
     zero = F.lit(0).cast("long")
     return (
-        per_set.join(current, on="set_id", how="left")
-        .join(registry.joinable(), on="set_id", how="left")
+        per_set.join(registry.joinable(), on="set_id", how="left")
         .select(
             "set_id",
             "n_rows",
