@@ -109,32 +109,35 @@ def point_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per hourly load: rows, distinct points, points first seen, late rows, arrival span."""
+    """Per hourly load: rows, distinct points, points first seen, late rows, arrival span.
+
+    The log is shuffled once, by point_id. Per point, the loads that carried it (a handful)
+    are gathered with their row counts; each becomes a contribution to its load, marked new for
+    the point's smallest batch_id. Only those contributions, combined map-side, move by load.
+    """
     raw = tables.raw_points(spark, tables_dir).select("batch_id", "point_id", "observed_at", "received_at")
-    per_batch = raw.groupBy("batch_id").agg(
+    per_point_batch = raw.repartition("point_id").groupBy("point_id", "batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(is_late()).alias("n_late_rows"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    points = raw.groupBy("batch_id", "point_id").agg(F.lit(1).alias("_one")).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_points")
+    per_point = per_point_batch.groupBy("point_id").agg(
+        F.collect_list(
+            F.struct("batch_id", "n_rows", "n_late_rows", "first_received_at", "last_received_at")
+        ).alias("_loads"),
+        F.min("batch_id").alias("_first"),
     )
-    first_seen = raw.groupBy("point_id").agg(F.min("batch_id").alias("batch_id")).groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("n_new_points")
+    loads = per_point.select("_first", F.explode("_loads").alias("l")).select(
+        "l.*", (F.col("l.batch_id") == F.col("_first")).alias("_new")
     )
-    return (
-        per_batch.join(points, on="batch_id")
-        .join(first_seen, on="batch_id", how="left")
-        .select(
-            "batch_id",
-            "n_rows",
-            "n_points",
-            F.coalesce("n_new_points", F.lit(0).cast("long")).alias("n_new_points"),
-            "n_late_rows",
-            "first_received_at",
-            "last_received_at",
-        )
+    return loads.groupBy("batch_id").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if("_new").alias("n_new_points"),
+        F.sum("n_late_rows").alias("n_late_rows"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
     )
 
 
