@@ -25,7 +25,7 @@ from farpoint.llm import text_arrays as ta
 from farpoint.session import lineage_dir
 
 TABLE_WORDS = 1 << 18
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
