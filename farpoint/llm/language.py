@@ -72,13 +72,15 @@ class CharacterModels:
         """``counts``: for each language the distinct packed runs and how often each occurs."""
         self.languages = sorted(counts)
         self.levels: list[_Level] = []
+        if not counts:
+            return
         tables = [counts[lang] for lang in self.languages]
         lengths = [tables]
         for length in range(ORDER - 1, 0, -1):  # a shorter run counts the different runs it ends
             short = np.uint64((1 << 16 * length) - 1)
             tables = [np.unique(runs & short, return_counts=True) for runs, _ in tables]
             lengths.append(tables)
-        letters = len(np.unique(np.concatenate([runs for runs, _ in tables]))) if tables else 0
+        letters = len(np.unique(np.concatenate([runs for runs, _ in tables])))
         self.floor = -np.log(letters + 1.0)
         for length, tables in enumerate(reversed(lengths), 1):
             self.levels.append(self._level(length, tables))

@@ -88,7 +88,7 @@ def meeting_points(prints: pa.Array) -> pa.Array:
 def _stars(homes: list[np.ndarray], guests: list[np.ndarray], bits: int) -> list[list[dict]]:
     out = []
     for a, b in zip(homes, guests):
-        close = np.bitwise_count(a[:, None] ^ b[None, :]) <= bits
+        close = np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= bits  # of signed numbers it would count the magnitude
         a, b, close = a[close.any(1)], b[close.any(0)], close[close.any(1)][:, close.any(0)]
         group, before = np.arange(len(a)), None
         while len(a) and not np.array_equal(group, before):
