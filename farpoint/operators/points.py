@@ -75,6 +75,7 @@ def group_value_stats(points: DataFrame, group: str = "set_id") -> DataFrame:
         F.var_samp(F.when(both, F.col("x"))).alias("cvar_x"),
         F.avg(F.when(both, F.col("y"))).alias("cmean_y"),
         F.var_samp(F.when(both, F.col("y"))).alias("cvar_y"),
+        *[agg(F.when(ok, F.col(c))).alias(f"{name}_{c}") for c, ok in (("x", ux), ("y", uy)) for name, agg in (("min", F.min), ("max", F.max))],
     )
 
 
@@ -90,29 +91,34 @@ def column_means_from_stats(stats: DataFrame, group: str = "set_id") -> DataFram
     )
 
 
-def _pooled(mean_fill: str, cmean: str, cvar: str) -> tuple:
+def _pooled(axis: str) -> tuple:
     """Mean and sample deviation after every incomplete point is replaced by the mean point.
 
     The imputed coordinate is the complete points' values plus ``n_imputed`` copies of the column
     mean. Pooling the complete points' (count, mean, M2) with that constant block is exact and as
-    stable as Spark's own partial-aggregate merge.
+    stable as Spark's own partial-aggregate merge. An axis whose usable values are all equal is
+    centred on that value with spread 0, whatever rounding makes of its mean.
     """
+    cmean, cvar = f"cmean_{axis}", f"cvar_{axis}"
     n = F.col("n_points").cast("double")
     n_c = F.col("n_complete").cast("double")
     n_i = n - n_c
-    fill = F.col(mean_fill)
+    fill = F.col(f"mean_{axis}")
     delta = fill - F.col(cmean)
     center = F.when(F.col("n_complete") == 0, fill).otherwise(F.col(cmean) + delta * n_i / n)
     m2_c = F.coalesce(F.col(cvar) * (n_c - F.lit(1.0)), F.lit(0.0))
     m2 = F.when(F.col("n_complete") == 0, F.lit(0.0)).otherwise(m2_c + delta * delta * n_c * n_i / n)
-    spread = F.when(F.col("n_points") > 1, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - F.lit(1.0))))
+    constant = F.col(f"min_{axis}") == F.col(f"max_{axis}")
+    center = F.when(constant, F.col(f"min_{axis}")).otherwise(center)
+    m2 = F.when(constant, F.lit(0.0)).otherwise(F.greatest(m2, F.lit(0.0)))
+    spread = F.when(F.col("n_points") > 1, F.sqrt(m2 / (n - F.lit(1.0))))
     return center, spread
 
 
 def scaler_from_stats(stats: DataFrame, group: str = "set_id") -> DataFrame:
     """Per group: mean and sample deviation of each imputed coordinate (groups with both means)."""
-    cx, sx = _pooled("mean_x", "cmean_x", "cvar_x")
-    cy, sy = _pooled("mean_y", "cmean_y", "cvar_y")
+    cx, sx = _pooled("x")
+    cy, sy = _pooled("y")
     return stats.filter(F.col("mean_x").isNotNull() & F.col("mean_y").isNotNull()).select(
         group,
         "n_points",

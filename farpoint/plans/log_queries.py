@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farpoint.functions.values import MICROS_PER_HOUR, nonfinite, usable, zero_signless
 from farpoint.operators import keyed
@@ -157,46 +158,41 @@ def orphan_points(spark: SparkSession, tables_dir: str, output_dir: str | None =
 # --- keyed upsert of hourly loads -------------------------------------------------------------
 
 
+def _merged_schema(batches: DataFrame) -> StructType:
+    return batches.select(*pts.CURRENT_COLUMNS, "batch_id").schema
+
+
 def merge_batches(spark: SparkSession, batches: DataFrame, table_dir: str) -> None:
-    """Upserts rows of the point log into a table keyed by point_id under ``table_dir``.
+    """Upserts any number of hourly loads, in batch_id order, into the table under ``table_dir``.
 
-    A stored row is replaced only by a version the latest-version rule prefers, so re-applying a
-    batch or applying batches in another order gives the same table. Only the key ranges that
-    the new rows fall in are rewritten (see :mod:`farpoint.operators.keyed`). The highest applied
-    batch_id is stored with every row it changed and appended to ``applied_batches``.
+    Each row that improves on its point's state at that time is added with its batch_id, so the
+    table after every single batch stays readable. Applying a batch again adds nothing, and the
+    order in which batches are applied does not change the final state. The highest batch_id is
+    noted in ``applied_batches``.
     """
-    points_path = os.path.join(table_dir, "points")
+    path = os.path.join(table_dir, "points")
     last = batches.agg(F.max("batch_id")).first()[0]
     if last is None:
         return
-    changes = keyed.version_changes(spark, batches, points_path).persist()
-    keyed.store_versions(spark, changes, points_path, int(last))
-    changes.unpersist()
+    stored = keyed.loads(spark, path, _merged_schema(batches))
+    newest = stored.agg(F.max("load")).first()[0]
+    keyed.add_load(keyed.improvements(batches, stored), path, 0 if newest is None else newest + 1)
     spark.createDataFrame([(int(last),)], "last_batch_id long").write.mode("append").parquet(
         os.path.join(table_dir, "applied_batches")
     )
 
 
-def merge_point_batches(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, loads: int = 4
-) -> DataFrame:
-    """Applies the point log to a keyed table in batch_id order and returns the final table.
+def points_after(spark: SparkSession, table_dir: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """The merged table as it was after a batch of those applied in order, by default the last."""
+    stored = keyed.loads(spark, os.path.join(table_dir, "points"), schema)
+    if batch_id is not None:
+        stored = stored.filter(F.col("batch_id") <= batch_id)
+    return keyed.latest_versions(stored).select(*pts.CURRENT_COLUMNS)
 
-    Pending batches are merged in ``loads`` consecutive batch_id ranges (each range one upsert),
-    which by the merge rule equals applying them one at a time.
-    """
+
+def merge_point_batches(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Applies every hourly load of the point log to a keyed table and returns the final table."""
     out = output_dir or scratch_path(spark, "merged-points")
     raw = tables.raw_points(spark, tables_dir)
-    edges = raw.select(
-        F.percentile_approx("batch_id", [i / loads for i in range(1, loads)], 10000).alias("q")
-    ).first()["q"]
-    bounds = [None, *sorted(set(edges)), None]
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        part = raw
-        if lo is not None:
-            part = part.filter(F.col("batch_id") > F.lit(lo))
-        if hi is not None:
-            part = part.filter(F.col("batch_id") <= F.lit(hi))
-        merge_batches(spark, part, out)
-    table = spark.read.parquet(os.path.join(out, "points"))
-    return table.select(*pts.CURRENT_COLUMNS)
+    merge_batches(spark, raw, out)
+    return points_after(spark, out, _merged_schema(raw))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 
 from farpoint.plans import point_queries as pq
 from farpoint.operators import keyed
+from farpoint.operators import points as pts
+from farpoint.plans import file_queries as fq
+from farpoint.plans import log_queries as lq
 from farpoint.streaming import jobs
 from tests import brute
 from tests.compare import assert_same_rows
@@ -99,15 +103,58 @@ def test_scores_match_frozen_batch_scoring(spark, raw, scratch, data_root):
     assert_same_rows(days.toPandas(), exp, ["set_id", "day"])
 
 
-def test_replayed_micro_batch_changes_nothing(spark, scratch):
+def test_corrections_leave_no_trace_in_running_stats(spark, scratch):
+    landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(landing)
+    day = pd.Timestamp("2026-01-01", tz="UTC")
+
+    def land(name, rows):
+        frame = pd.DataFrame(rows, columns=["point_id", "x", "hour"])
+        frame = frame.assign(set_id=1, y=frame.x, observed_at=day, received_at=day + pd.to_timedelta(frame.hour, unit="h"), batch_id=frame.hour, source="a")
+        schema = pa.schema([("point_id", pa.int64()), ("set_id", pa.int64()), ("x", pa.float64()), ("y", pa.float64()), ("observed_at", pa.timestamp("us", "UTC")), ("received_at", pa.timestamp("us", "UTC")), ("batch_id", pa.int64()), ("source", pa.string())])
+        pq_io.write_table(pa.Table.from_pandas(frame[schema.names], schema, preserve_index=False), os.path.join(landing, name))
+
+    for name, rows in (("a", [(i, float(i), 0) for i in range(1, 6)]), ("b", [(6, 1e12, 1)]), ("c", [(6, 6.0, 2)])):
+        land(f"{name}.parquet", rows)
+        row = jobs.running_stats_stream(spark, landing, out).first()
+    assert (row.n_points, row.mean_x, row.var_x) == (6, 3.5, 3.5)
+
+
+def test_an_interrupted_load_loses_nothing_and_its_rerun_counts_once(spark, scratch):
     path = os.path.join(scratch, "sums")
-    d1 = spark.createDataFrame([(1, 2), (2, 5)], "k long, n long")
-    keyed.apply_deltas(spark, d1, path, ["k"], ["n"], batch_id=0)
-    d2 = spark.createDataFrame([(1, 1), (3, 1)], "k long, n long")
-    keyed.apply_deltas(spark, d2, path, ["k"], ["n"], batch_id=1)
-    keyed.apply_deltas(spark, d2, path, ["k"], ["n"], batch_id=1)  # the same micro-batch again
-    got = {r.k: r.n for r in spark.read.parquet(path).collect()}
-    assert got == {1: 3, 2: 5, 3: 1}
+    schema = spark.createDataFrame([], "k long, n long").schema
+    keyed.add_load(spark.createDataFrame([(1, 2), (2, 5)], schema), path, 0)
+    # What a writer that died leaves behind.
+    os.makedirs(os.path.join(path, "load=1", "_temporary", "0"))
+    total = lambda: {r.k: r.n for r in keyed.summed(keyed.loads(spark, path, schema), ["k"], ["n"]).collect()}
+    assert total() == {1: 2, 2: 5}
+    for _ in range(2):
+        keyed.add_load(spark.createDataFrame([(1, 1), (3, 1)], schema), path, 1)
+    assert total() == {1: 3, 2: 5, 3: 1}
+
+
+def test_merged_table_is_right_after_every_batch(spark, scratch, data_root):
+    raw = spark.read.parquet(os.path.join(data_root, "odd" if os.path.isdir(os.path.join(data_root, "odd")) else "sf0.001", "raw_points.parquet"))
+    schema = lq._merged_schema(raw)
+    middle = raw.selectExpr("percentile_approx(batch_id, 0.5) m").first().m
+    for part in (raw.filter(f"batch_id <= {middle}"), raw, raw.filter(f"batch_id = {middle}")):
+        lq.merge_batches(spark, part, scratch)
+    ids = [r.batch_id for r in raw.select("batch_id").distinct().orderBy("batch_id").collect()]
+    for batch in (ids[0], ids[len(ids) // 3], middle, ids[-1]):
+        want = pts.current_points(raw.filter(f"batch_id <= {batch}")).drop("n_rows")
+        assert_same_rows(lq.points_after(spark, scratch, schema, batch).toPandas(), want.toPandas(), ["point_id"])
+
+
+def test_file_loads_do_not_depend_on_their_order(spark, data_root):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "csv_lines.parquet"))
+    results = []
+    for order in (1, -1):
+        out = tempfile.mkdtemp(prefix="farpoint-test-")
+        for load, half in enumerate([0, 1][::order]):
+            fq.load_point_files(spark, lines.filter(F.col("file_id") % 2 == half), out, load)
+        results.append(fq.loaded_points(spark, out).toPandas())
+        assert dict(fq.loaded_points(spark, out).dtypes)["set_id"] == "bigint"
+    assert_same_rows(*results, ["file_id", "line_no"])
 
 
 def test_uploaded_files_stream_equals_batch_load(spark, data_root, scratch):
@@ -121,8 +168,6 @@ def test_uploaded_files_stream_equals_batch_load(spark, data_root, scratch):
         part = lines[lines.file_id.isin(ids)].sort_values(["uploaded_at", "file_id", "line_no"])
         pq_io.write_table(pa.Table.from_pandas(part, preserve_index=False), os.path.join(landing, f"part-{i}.parquet"))
     got = jobs.ingest_point_files_stream(spark, landing, os.path.join(scratch, "out"), max_files=1).toPandas()
-    from farpoint.plans import file_queries as fq
-
     batch = fq.ingest_point_files(spark, tables_dir, os.path.join(scratch, "batch")).toPandas()
     assert_same_rows(got, batch, ["file_id", "line_no"])
     again = fq.ingest_point_files(spark, tables_dir, os.path.join(scratch, "batch")).toPandas()
