@@ -25,7 +25,6 @@ from farpoint.llm import text_arrays as ta
 from farpoint.session import lineage_dir
 
 TABLE_WORDS = 1 << 18
-SLICE_BYTES = 2 << 20
 SPACE, LETTER, NUMBER, OTHER = range(4)
 # Code points with the Unicode property White_Space.
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -165,9 +164,9 @@ class Codec:
         """
         definition, words = self.definition, self._words
 
-        @F.arrow_udf("array<int>")
+        @ta.text_udf("array<int>")
         def build(column: pa.Array) -> pa.Array:
-            parts = [_encode([t or "" for t in part.to_pylist()], definition, words.value) for part in ta.slices(column, SLICE_BYTES)]
+            parts = [_encode([t or "" for t in part.to_pylist()], definition, words.value) for part in ta.slices(column)]
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
         return build(text)
@@ -180,7 +179,7 @@ class Codec:
         """
         definition = self.definition
 
-        @F.arrow_udf("string")
+        @ta.text_udf("string")
         def build(column: pa.Array) -> pa.Array:
             pieces, bounds = _pieces(definition)
             return pa.array(_decode(column, pieces, bounds), pa.string())
@@ -228,10 +227,11 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = TABLE_WORDS)
     frequent at the border, none is taken.
     """
     lineage_dir(docs.sparkSession)
+    ta.small_batches()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in ta.slices(batch.column(0), SLICE_BYTES):
+            for part in ta.slices(batch.column(0)):
                 yield _count_words([t or "" for t in part.to_pylist()])
 
     counted = docs.select(text).mapInArrow(count, "word string, times bigint").groupBy("word").agg(F.sum("times").alias("times")).checkpoint()
@@ -251,7 +251,7 @@ def fit_codec(docs: DataFrame, tokenizer_file: str, text: str = "text", size: in
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
-    @F.arrow_udf("array<int>")
+    @ta.text_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         return pa.array(map(_word_encoder(definition), column.to_pylist()), pa.list_(pa.int32()))
 

@@ -42,7 +42,7 @@ def sketch(text: Column, fraction: float = 0.25, width: int = 5) -> Column:
     equal sketches.
     """
 
-    @F.arrow_udf("array<bigint>")
+    @ta.text_udf("array<bigint>")
     def build(column: pa.Array) -> pa.Array:
         return ta.by_slice(column, lambda data, bounds: _sketches(data, bounds, fraction, width))
 

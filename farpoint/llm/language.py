@@ -158,7 +158,7 @@ class CharacterModels:
         """
         models = self
 
-        @F.arrow_udf("language string, score double, entropy double, accepted boolean")
+        @ta.text_udf("language string, score double, entropy double, accepted boolean")
         def build(column: pa.Array) -> pa.Array:
             if not models.languages:
                 rows = [{"language": UNKNOWN, "score": 0.0, "entropy": 0.0, "accepted": False}] * len(column)
@@ -185,6 +185,7 @@ def train(docs: DataFrame, lang: str = "lang", key: str = "doc_id", text: str =
     """
     picked = bounded_sample(docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")), "key", size, "lang")
     aside = F.pmod(F.xxhash64("key", F.lit("kept back")), F.lit(5)) == 0
+    ta.small_batches()
     counted = picked.filter(~aside).select("lang", "text").mapInArrow(_count_runs, "lang string, run bigint, times bigint")
     table = counted.groupBy("lang", "run").agg(F.sum("times").alias("times")).toPandas()
     counts = {}

@@ -50,7 +50,7 @@ class QualityModel:
             total = ta.per_text(weights[words].astype(np.float64) + weights[pairs], tokens)
             return pa.array(1 / (1 + np.exp(-bias - SCALE * total / np.maximum(np.diff(tokens), 1))))
 
-        @F.arrow_udf("double")
+        @ta.text_udf("double")
         def build(column: pa.Array) -> pa.Array:
             return ta.by_slice(column, scores)
 
@@ -96,7 +96,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
         words, pairs, tokens = _places(data, bounds)
         return ta.lists(np.stack([words, pairs], axis=1).ravel(), 2 * tokens)
 
-    @F.arrow_udf("array<int>")
+    @ta.text_udf("array<int>")
     def build(column: pa.Array) -> pa.Array:
         return ta.by_slice(column, places)
 

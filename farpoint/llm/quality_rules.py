@@ -86,7 +86,7 @@ def measures(text: Column) -> Column:
     least twice; ``n_capitals``: A-Z.
     """
 
-    @F.arrow_udf(", ".join(f"{c} bigint" for c in COUNTS))
+    @ta.text_udf(", ".join(f"{c} bigint" for c in COUNTS))
     def build(column: pa.Array) -> pa.Array:
         return ta.by_slice(column, _measure)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from farpoint.llm.components import components
-from farpoint.llm.text_arrays import lists
+from farpoint.llm.text_arrays import lists, text_udf
 from farpoint.session import lineage_dir
 
 BLOCK = 1024
@@ -52,7 +52,7 @@ def fingerprint(text: Column, width: int = 3) -> Column:
     than half of the hashes have it. A shorter text is one shingle; a null or blank one gives 0.
     """
 
-    @F.arrow_udf("bigint")
+    @text_udf("bigint")
     def build(column: pa.Array) -> pa.Array:
         return pa.array(map(partial(_fingerprint, width=width), column.cast(pa.binary()).to_pylist()), pa.int64())
 
@@ -118,7 +118,7 @@ def links(prints: DataFrame, fp: str = "fp", bits: int = MAX_BITS) -> DataFrame:
     guests = dealt.groupBy("anchor", "block").agg(F.collect_list("fp").alias("guests"))
     hosts = dealt.filter("place < 2").groupBy("anchor", "block").agg(F.collect_list("fp").alias("homes"))
 
-    @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
+    @text_udf("array<struct<a: bigint, b: bigint>>")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         both = [[x.values.to_numpy() for x in column] for column in (a, b)]
         return pa.array(_stars(*both, bits), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))

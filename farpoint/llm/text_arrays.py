@@ -13,8 +13,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, DEFAULT_BATCH, TEXTS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -26,6 +29,23 @@ TOKEN_BYTES = np.array(
 )
 
 
+def small_batches() -> None:
+    """Lets Spark hand texts to Python a thousand at a time.
+
+    Its default of 10,000 rows is made for numbers; as many texts would fill hundreds of megabytes
+    in every task. A setting other than the default is left as it is.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark and spark.conf.get(BATCH_SETTING) == DEFAULT_BATCH:
+        spark.conf.set(BATCH_SETTING, TEXTS_PER_BATCH)
+
+
+def text_udf(returns: str):
+    """``arrow_udf`` for functions of long texts."""
+    small_batches()
+    return F.arrow_udf(returns)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and bounds of a text column; a null text is empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -68,7 +88,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``symbols`` (bytes or code points), from one running sum."""
-    up, down = _powers(1 << max(20, int(len(symbols)).bit_length()))
+    up, down = _powers(1 << max(20, (len(symbols) - 1).bit_length()))
     total = np.zeros(len(symbols) + 1, np.uint64)
     np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[: len(symbols)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts])
