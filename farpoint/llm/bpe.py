@@ -13,9 +13,11 @@ import json
 import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
@@ -109,12 +111,11 @@ def _ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 class WordTable:
     """Ids of many words in three arrays: sorted word hashes, all ids, and where each word's start."""
 
-    def __init__(self, hashes: np.ndarray, ids: list[list[int]]):
+    def __init__(self, hashes: np.ndarray, ids: np.ndarray, lengths: np.ndarray):
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        ids = [ids[i] for i in order]
-        self.bounds = np.cumsum([0, *map(len, ids)])
-        self.ids = np.fromiter((i for word in ids for i in word), np.int32, self.bounds[-1])
+        self.ids = ids[_ragged((np.cumsum(lengths) - lengths)[order], lengths[order])]
+        self.bounds = np.append(0, np.cumsum(lengths[order]))
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The row of each word, -1 where it is missing."""
@@ -132,7 +133,9 @@ def _encode(texts: list[str], definition: str, table: WordTable) -> pa.ListArray
     missing = np.flatnonzero(row < 0)
     new, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
     spans = zip(cuts[missing[first]].tolist(), cuts[missing[first] + 1].tolist())
-    extra = WordTable(new, [encode(joined[a:b]) for a, b in spans])
+    found = [encode(joined[a:b]) for a, b in spans]
+    sizes = np.fromiter(map(len, found), np.int64, len(found))
+    extra = WordTable(new, np.fromiter(chain.from_iterable(found), np.int32, sizes.sum()), sizes)
     row[missing] = len(table.hashes) + which
     ids = np.concatenate([table.ids, extra.ids])
     starts = np.concatenate([table.bounds[:-1], extra.bounds[:-1] + len(table.ids)])
@@ -255,8 +258,10 @@ def fit_codec(docs: DataFrame, tokenizer_file: str, text: str = "text", size: in
     def encode(column: pa.Array) -> pa.Array:
         return pa.array(map(_word_encoder(definition), column.to_pylist()), pa.list_(pa.int32()))
 
-    rows = frequent_words(docs, text, size).select("word", encode("word").alias("ids")).toArrow().combine_chunks()
+    rows = frequent_words(docs, text, size).select("word", encode("word").alias("ids")).toArrow()
     words = rows["word"].to_pylist()
     points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
     bounds = np.cumsum([0, *map(len, words)])
-    return Codec(docs.sparkSession, definition, WordTable(ta.span_hashes(points, bounds[:-1], bounds[1:]), rows["ids"].to_pylist()))
+    lengths = pc.list_value_length(rows["ids"]).to_numpy().astype(np.int64)
+    table = WordTable(ta.span_hashes(points, bounds[:-1], bounds[1:]), pc.list_flatten(rows["ids"]).to_numpy(), lengths)
+    return Codec(docs.sparkSession, definition, table)

@@ -68,13 +68,11 @@ def fit_ftrl(texts: list[np.ndarray], good: np.ndarray, epochs: int = 3, alpha:
     def weights(i):
         return np.where(np.abs(z[i]) <= l1, 0.0, (np.sign(z[i]) * l1 - z[i]) / ((beta + np.sqrt(n[i])) / alpha + l2))
 
-    rows = []
-    for places in texts:
-        place, count = np.unique(places, return_counts=True)
-        rows.append((np.append(place, len(z) - 1), np.append(count * (2 * SCALE / max(1, len(places))), 1.0)))
     for epoch in range(epochs):
-        for k in np.random.default_rng(epoch).permutation(len(rows)):
-            place, value = rows[k]
+        for k in np.random.default_rng(epoch).permutation(len(texts)):
+            place, count = np.unique(texts[k], return_counts=True)
+            place = np.append(place, len(z) - 1)
+            value = np.append(count * (2 * SCALE / max(1, len(texts[k]))), 1.0)
             w = weights(place)
             g = (1 / (1 + np.exp(-np.clip(w @ value, -35, 35))) - good[k]) * value
             z[place] += g - (np.sqrt(n[place] + g * g) - np.sqrt(n[place])) / alpha * w
@@ -101,6 +99,6 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality", key: str =
         return ta.by_slice(column, places)
 
     rows = join_model(docs.select(key, text), known, key).select(key, "_good", build(text).alias("places")).toArrow()
-    rows = rows.sort_by(key).combine_chunks()
+    order = rows[key].to_numpy().argsort(kind="stable")
     texts = [row.values.to_numpy() for row in rows["places"]]
-    return fit_ftrl(texts, rows["_good"].to_numpy())
+    return fit_ftrl([texts[i] for i in order], rows["_good"].to_numpy()[order])
