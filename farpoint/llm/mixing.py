@@ -48,7 +48,8 @@ def share_out(groups: DataFrame, within: Sequence[str], capacity: str = "capacit
     groups = groups.withColumn("_full", taken + F.col("_ratio") * others <= F.col(budget))
     spent = F.sum(F.when(F.col("_full"), F.col(capacity)).otherwise(0)).over(family)
     open_weight = F.sum(F.when(~F.col("_full"), F.col(weight))).over(family)
-    own = F.when(F.col("_full"), F.col(capacity)).otherwise((F.col(budget) - spent) * F.col(weight) / open_weight)
+    part = F.least(F.col(capacity), (F.col(budget) - spent) * F.col(weight) / open_weight)
+    own = F.when(F.col("_full"), F.col(capacity)).otherwise(part)
     return groups.withColumn(budget, own.cast("double")).drop("_ratio", "_full")
 
 
@@ -124,5 +125,7 @@ def plan_mixture(
     running = F.sum("_tokens").over(Window.partitionBy(*paths).orderBy("_order").rangeBetween(Window.unboundedPreceding, 0))
     inside = inside.withColumn("_fits", F.col("_before") + running <= F.col("_rest"))
     start = F.call_function("shiftleft", F.first("_range"), F.lit(63 - RANGE_BITS)) - 1
-    ends = inside.groupBy(*paths).agg(F.coalesce(F.max(F.when(F.col("_fits"), F.col("_order"))), start).alias("_end"))
+    end = F.coalesce(F.max(F.when(F.col("_fits"), F.col("_order"))), start)
+    # Whole passes alone leave no room for another one, not even for empty texts.
+    ends = inside.groupBy(*paths).agg(F.when(F.first("_rest") > 0, end).otherwise(-1).alias("_end"))
     return Mixture(settle(above.df.join(ends, paths).select(*paths, "_passes", "_end")), dict(levels), key, seed)

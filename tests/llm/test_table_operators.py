@@ -97,6 +97,12 @@ def test_mixture_meets_its_budget_without_breaking_epochs(spark):
     assert mixing.plan_mixture(docs.limit(0), levels, {}, 1, tokens=F.col("epoch")).select(docs).count() == 0
 
 
+def test_empty_texts_are_not_repeated_beyond_the_passes_of_their_group(spark):
+    docs = spark.createDataFrame([(i, "a", i % 3 // 2) for i in range(600)], "doc_id bigint, source string, size int")
+    plan = mixing.plan_mixture(docs, {"source": F.col("source")}, {}, 1, tokens=F.col("size"))
+    assert sorted(r.doc_id for r in plan.select(docs).collect()) == list(range(600))
+
+
 def test_preference_pairs_share_their_prompt(spark):
     # Made-up chat turns.
     hi, a, b = ("user", "hi"), ("assistant", "a"), ("assistant", "b")
