@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from itertools import chain
 
@@ -49,23 +50,56 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """What Python workers need of a tokenizer, read once where the job is planned.
+
+    ``data`` joins the bytes of every id's piece and ``bounds`` says where each starts. A worker
+    loads the tokenizer itself, which takes far more memory, only where this is not enough.
+    """
+
+    definition: str
+    data: np.ndarray = field(compare=False)
+    bounds: np.ndarray = field(compare=False)
+    special: dict[int, str] = field(compare=False)
+    ranked: bool = field(compare=False)
+
+    def ranks(self) -> dict[bytes, int]:
+        spans = enumerate(zip(self.bounds[:-1].tolist(), self.bounds[1:].tolist()))
+        return {self.data[a:b].tobytes(): i for i, (a, b) in spans if b > a and i not in self.special}
+
+
+def read_vocabulary(definition: str) -> Vocabulary:
+    """Reads a tokenizer's definition.
+
+    Vocabulary files spell printable bytes as themselves and the others as code points from 256 on.
+    ``ranked`` says that ids follow the order of merges, as in most byte-level vocabularies.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    spelled = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
+    tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
+    pieces = tokenizer.get_vocab(with_added_tokens=True)
+    joined = [b""] * (max(pieces.values(), default=-1) + 1)
+    for piece, i in pieces.items():
+        joined[i] = bytes(spelled[c] for c in piece) if all(c in spelled for c in piece) else piece.encode()
+    special = {i: token.content for i, token in tokenizer.get_added_tokens_decoder().items()}
+    found = Vocabulary(definition, np.frombuffer(b"".join(joined), np.uint8), np.cumsum([0, *map(len, joined)]), special, False)
+    made = [model["vocab"]["".join(m).replace(" ", "")] for m in model["merges"]]
+    ranked = not model.get("ignore_merges") and made == sorted(made) and min(made, default=0) >= 256
+    return replace(found, ranked=ranked and len(found.ranks()) == len(made) + 256)
+
+
 @lru_cache(maxsize=4)
-def _word_encoder(definition: str) -> Callable[[str], list[int]]:
+def _word_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
     """Encodes one word at a time.
 
-    Where ids follow the order of merges, as in most byte-level vocabularies, the ids alone say
-    which pair merges first, and a plain rank encoder does the same several times faster.
+    Where ids follow the order of merges, the ids alone say which pair merges first, and a plain
+    rank encoder does the same several times faster.
     """
-    tokenizer = _tokenizer(definition)
-    model = json.loads(definition)["model"]
-    merges = [m if isinstance(m, str) else "".join(m) for m in model["merges"]]
-    made = [model["vocab"][m.replace(" ", "")] for m in merges]
-    data, bounds = _pieces(definition)
-    added = tokenizer.get_added_tokens_decoder()
-    ranks = {data[a:b].tobytes(): i for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])) if b > a and i not in added}
-    if model.get("ignore_merges") or made != sorted(made) or len(ranks) != len(merges) + 256 or made[0] < 256:
-        return lambda word: tokenizer.encode(word, add_special_tokens=False).ids
-    return Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    if vocabulary.ranked:
+        return Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.ranks(), special_tokens={}).encode_ordinary
+    tokenizer = _tokenizer(vocabulary.definition)
+    return lambda word: tokenizer.encode(word, add_special_tokens=False).ids
 
 
 def split_words(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,8 +159,8 @@ class WordTable:
         return np.where(self.hashes[row] == hashes, row, -1)
 
 
-def _encode(texts: list[str], definition: str, table: WordTable) -> pa.ListArray:
-    tokenizer, encode = _tokenizer(definition), _word_encoder(definition)
+def _encode(texts: list[str], vocabulary: Vocabulary, table: WordTable) -> pa.ListArray:
+    encode = _word_encoder(vocabulary)
     joined, points, cuts, words = split_words(texts)
     hashes = ta.span_hashes(points, cuts[:-1], cuts[1:])
     row = table.find(hashes)
@@ -143,10 +177,9 @@ def _encode(texts: list[str], definition: str, table: WordTable) -> pa.ListArray
     counts = lengths[row]
     out = ids[_ragged(starts[row], counts)]
     bounds = np.append(0, np.cumsum(counts))[words]
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    marked = [i for i, text in enumerate(texts) if any(s in text for s in special)]
+    marked = [i for i, text in enumerate(texts) if any(s in text for s in vocabulary.special.values())]
     if marked:  # a special token's own string cuts the text before words are split
-        rows = np.split(out, bounds[1:-1])
+        tokenizer, rows = _tokenizer(vocabulary.definition), np.split(out, bounds[1:-1])
         for i in marked:
             rows[i] = np.array(tokenizer.encode(texts[i], add_special_tokens=False).ids, np.int32)
         out, bounds = np.concatenate(rows), np.cumsum([0, *map(len, rows)])
@@ -156,8 +189,8 @@ def _encode(texts: list[str], definition: str, table: WordTable) -> pa.ListArray
 class Codec:
     """Encodes and decodes text columns with one byte-level BPE tokenizer."""
 
-    def __init__(self, spark, definition: str, words: WordTable):
-        self.definition = definition
+    def __init__(self, spark, vocabulary: Vocabulary, words: WordTable):
+        self.vocabulary = vocabulary
         self._words = spark.sparkContext.broadcast(words)
 
     def encode(self, text: Column) -> Column:
@@ -165,11 +198,11 @@ class Codec:
 
         Null and empty texts have no ids.
         """
-        definition, words = self.definition, self._words
+        vocabulary, words = self.vocabulary, self._words
 
         @ta.text_udf("array<int>")
         def build(column: pa.Array) -> pa.Array:
-            parts = [_encode([t or "" for t in part.to_pylist()], definition, words.value) for part in ta.slices(column)]
+            parts = [_encode([t or "" for t in part.to_pylist()], vocabulary, words.value) for part in ta.slices(column)]
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
         return build(text)
@@ -180,32 +213,15 @@ class Codec:
         Bytes that are no valid UTF-8 become replacement characters; ids outside the vocabulary
         are an error.
         """
-        definition = self.definition
+        pieces, bounds = self.vocabulary.data, self.vocabulary.bounds
 
         @ta.text_udf("string")
         def build(column: pa.Array) -> pa.Array:
-            pieces, bounds = _pieces(definition)
             return pa.array(_decode(column, pieces, bounds), pa.string())
 
         return build(ids)
 
 
-@lru_cache(maxsize=4)
-def _pieces(definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of every id's piece, joined, and where each starts.
-
-    Vocabulary files spell printable bytes as themselves and the others as code points from 256 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    spelled = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
-    tokenizer = _tokenizer(definition)
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = [b""] * (max(vocabulary.values(), default=-1) + 1)
-    for piece, i in vocabulary.items():
-        pieces[i] = bytes(spelled[c] for c in piece) if all(c in spelled for c in piece) else piece.encode()
-    return np.frombuffer(b"".join(pieces), np.uint8), np.cumsum([0, *map(len, pieces)])
-
-
 def _decode(column: pa.Array, pieces: np.ndarray, bounds: np.ndarray) -> Iterator[str | None]:
     for ids in column:
         if not ids.is_valid:
@@ -252,11 +268,11 @@ def frequent_words(docs: DataFrame, text: str = "text", size: int = TABLE_WORDS)
 def fit_codec(docs: DataFrame, tokenizer_file: str, text: str = "text", size: int = TABLE_WORDS) -> Codec:
     """A codec whose word table holds the most frequent words of ``docs``; right for any text."""
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = f.read()
+        vocabulary = read_vocabulary(f.read())
 
     @ta.text_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        return pa.array(map(_word_encoder(definition), column.to_pylist()), pa.list_(pa.int32()))
+        return pa.array(map(_word_encoder(vocabulary), column.to_pylist()), pa.list_(pa.int32()))
 
     rows = frequent_words(docs, text, size).select("word", encode("word").alias("ids")).toArrow()
     words = rows["word"].to_pylist()
@@ -264,4 +280,4 @@ def fit_codec(docs: DataFrame, tokenizer_file: str, text: str = "text", size: in
     bounds = np.cumsum([0, *map(len, words)])
     lengths = pc.list_value_length(rows["ids"]).to_numpy().astype(np.int64)
     table = WordTable(ta.span_hashes(points, bounds[:-1], bounds[1:]), pc.list_flatten(rows["ids"]).to_numpy(), lengths)
-    return Codec(docs.sparkSession, definition, table)
+    return Codec(docs.sparkSession, vocabulary, table)
