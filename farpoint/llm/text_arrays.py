@@ -2,7 +2,7 @@
 
 Functions here work on ``data`` (the bytes of many texts, one after another) and ``bounds`` (where
 each text starts, plus the end), so a task spends no Python call per word. Columns are processed
-in slices of about a megabyte; a text longer than that is a slice of its own and is never cut.
+in slices of about half a megabyte; a text longer than that is a slice of its own and is never cut.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 BATCH_SETTING, DEFAULT_BATCH, TEXTS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -88,9 +88,12 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of ``symbols`` (bytes or code points), from one running sum."""
-    up, down = _powers(1 << max(20, (len(symbols) - 1).bit_length()))
+    up, down = _powers(1 << max(19, (len(symbols) - 1).bit_length()))
     total = np.zeros(len(symbols) + 1, np.uint64)
-    np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[: len(symbols)], out=total[1:])
+    total[1:] = symbols
+    total[1:] += np.uint64(1)
+    total[1:] *= up[: len(symbols)]
+    np.cumsum(total, out=total)
     return mix((total[ends] - total[starts]) * down[starts])
 
 
