@@ -239,14 +239,18 @@ def detect_euclidean(
     k: int = K,
     n_sigma: float = N_SIGMA,
     seed: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    tol: float = TOL,
 ) -> DataFrame:
     """Flags points farther from their k-means centre than mean + n_sigma deviations.
 
     ``group`` names the column whose values get separate models (None: one model for the whole
-    table); ``key`` orders the points for the fixed start (None: a generated row id).
+    table); ``key`` orders the points for the fixed start (None: a generated row id). With a
+    ``seed`` the start is drawn at random. Fitting ends after ``max_rounds`` rounds, or once no
+    centre moves more than ``tol``.
     """
     df, g, kk = _points_frame(points, group, key, cols)
-    return euclidean_flags(cluster(prepare(df, g, kk), k=k, seed=seed), n_sigma=n_sigma)
+    return euclidean_flags(cluster(prepare(df, g, kk), k=k, seed=seed, max_rounds=max_rounds, tol=tol), n_sigma=n_sigma)
 
 
 def detect_mahalanobis(
@@ -257,10 +261,12 @@ def detect_mahalanobis(
     k: int = K,
     n_sigma: float = N_SIGMA,
     seed: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    tol: float = TOL,
 ) -> DataFrame:
     """Flags points whose Mahalanobis distance to their centre exceeds mean + n_sigma deviations."""
     df, g, kk = _points_frame(points, group, key, cols)
-    return mahalanobis_flags(cluster(prepare(df, g, kk), k=k, seed=seed), n_sigma=n_sigma)
+    return mahalanobis_flags(cluster(prepare(df, g, kk), k=k, seed=seed, max_rounds=max_rounds, tol=tol), n_sigma=n_sigma)
 
 
 def detect_radius(
