@@ -1,18 +1,19 @@
 """Rule-based quality filter whose cutoffs carry a guarantee on wrongly rejected texts.
 
 Four shares are measured on each text: symbols, repeated lines, repeated word windows and capital
-letters. For each rule and stratum (a language, say), labelled texts show how many good ones each
-cutoff would reject. An exact binomial test accepts a cutoff only when the true rate of false
-rejection is, with the given confidence, below the limit. Cutoffs are tested from the loosest on
-until one fails, which needs no correction; the confidence is shared out over all pairs of rule and
-stratum, and the limit over the rules, so the guarantee holds for a whole stratum and all at once.
-A rule without enough evidence in a stratum rejects nothing there.
+letters. In each stratum (a language, say), the cutoffs of all rules are tightened step by step, and
+labelled texts show how many good ones the rules together would reject. An exact binomial test
+accepts a step only when the true rate of false rejection is, with the given confidence, below the
+limit. Steps are tested until one fails, which needs no correction, because their order never
+depends on the texts they are tested on: it follows the bad texts and, where good ones abound, a
+part of these set aside. Only the strata share out the confidence, so the guarantee holds for all at
+once. A stratum without enough evidence rejects nothing by cutoffs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import lgamma
+from math import lgamma, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,9 @@ RULES = {
 CUTOFFS = tuple(round(0.95 - 0.05 * i, 2) for i in range(18)) + (0.07, 0.05, 0.03, 0.02)
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
+# Of the good texts, one in so many helps to order the steps, where the others are this many times what a test needs.
+SET_ASIDE = 4
+AMPLE = 3
 
 
 def _flags(chosen: bytes) -> np.ndarray:
@@ -106,18 +110,41 @@ def surely_below(rejected: int, total: int, limit: float, error: float) -> bool:
     return float(np.exp(choose + k * np.log(limit) + (total - k) * np.log1p(-limit)).sum()) <= error
 
 
-def pick_cutoff(good: list[int], bad: list[int], total: int, limit: float, error: float) -> float | None:
-    """The accepted cutoff that gains most; the loosest of equals, or None if none rejects anything bad.
+def least_total(limit: float, error: float) -> float:
+    """Texts that ``surely_below`` needs when none of them is rejected."""
+    return log(error) / log1p(-limit)
 
-    ``good`` and ``bad`` hold how many texts of either kind each of ``CUTOFFS`` rejects.
+
+def pick_cutoffs(
+    levels: np.ndarray, bad: np.ndarray, good: np.ndarray, aside: np.ndarray, limit: float, error: float
+) -> dict[str, float]:
+    """The accepted cutoffs by rule that gain most together; the loosest of equals, rules without use left out.
+
+    Each row of ``levels`` stands for alike texts and has, for each rule, the index of the loosest of
+    ``CUTOFFS`` that rejects them (their number if none does). ``bad``, ``good`` and ``aside`` count
+    these texts; ``aside`` are good ones that only help to order the steps, unless ``good`` are few.
     """
-    best, gain = None, 0
-    for cutoff, wrong, right in zip(CUTOFFS, good, bad):
-        if not surely_below(wrong, total, limit, error):
-            break
-        if right - wrong > gain:
-            best, gain = cutoff, right - wrong
-    return best
+    if good.sum() < AMPLE * least_total(limit, error):
+        good, aside = good + aside, np.zeros_like(aside)
+    steps, rejected = np.zeros(len(RULES), int), np.zeros(len(levels), bool)
+    best, gain = steps.copy(), 0
+    while True:
+        # Next comes the rule, and how far it goes, that catches most bad texts for its steps and the good ones it costs.
+        worth = np.zeros((len(RULES), len(CUTOFFS)))
+        for r in range(len(RULES)):
+            caught, lost = (np.cumsum(np.bincount(levels[:, r], n * ~rejected, len(CUTOFFS) + 1))[:-1] for n in (bad, aside))
+            worth[r] = caught / (lost + np.maximum(np.arange(len(CUTOFFS)) + 1 - steps[r], 1) / len(CUTOFFS))
+        rule, last = np.unravel_index(np.argmax(worth), worth.shape)
+        accepted = worth[rule, last] > 0
+        while accepted and steps[rule] <= last:
+            steps[rule] += 1
+            rejected |= levels[:, rule] < steps[rule]
+            wrong, right = int(good[rejected].sum()), int(bad[rejected].sum())
+            accepted = surely_below(wrong, int(good.sum()), limit, error)
+            if accepted and right - wrong > gain:
+                best, gain = steps.copy(), right - wrong
+        if not accepted:
+            return {r: CUTOFFS[n - 1] for r, n in zip(RULES, best) if n}
 
 
 @dataclass(frozen=True)
@@ -140,17 +167,25 @@ class QualityRules:
         for c in COUNTS:
             judged = judged.withColumn(c, F.col(f"_counts.{c}"))
         above = [F.coalesce(_share(r) > F.col("_cutoffs")[r], F.lit(False)) for r in RULES]
-        failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-        judged = judged.withColumn("base_failed", failed)
+        judged = judged.withColumn("base_failed", _base_failed())
         judged = judged.withColumn("kept", ~(F.col("base_failed") | F.greatest(*above)))
         return judged.drop("_counts", "_stratum", "_cutoffs")
 
 
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+
+
 def _share(rule: str) -> Column:
     part, whole = RULES[rule]
     return F.col(part) / F.greatest(F.col(whole), F.lit(1))
 
 
+def _level(share: Column) -> Column:
+    """Index of the loosest cutoff that rejects a share; the number of cutoffs if none does."""
+    return F.size(F.filter(F.lit(list(CUTOFFS)), lambda cutoff: share <= cutoff))
+
+
 def fit(
     docs: DataFrame,
     labels: DataFrame,
@@ -163,24 +198,23 @@ def fit(
 ) -> QualityRules:
     """Selects cutoffs so that, with ``confidence``, no stratum loses over ``limit`` of its good texts.
 
-    All labelled texts count. A null stratum is one of its own; labels that are null or disagree
+    All labelled texts count, save bad ones that the base rule rejects anyway. A null stratum is one of its own; labels that are null or disagree
     for a key are left out.
     """
     known = labels.filter(F.col(label).isin(0, 1)).groupBy(key).agg(F.min(label).alias("_good"), F.max(label).alias("_most"))
     counted = docs.select(key, F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("_stratum"), measures(F.col(text)).alias("_c"))
     counted = counted.select(key, "_stratum", "_c.*").join(known.filter("_good = _most"), key)
-    shares = F.explode(F.create_map(*[x for r in RULES for x in (F.lit(r), _share(r))])).alias("rule", "share")
-    rejected = [
-        F.array(*[F.sum(((F.col("share") > c) & (F.col("_good") == g)).cast("long")) for c in CUTOFFS]).alias(name)
-        for g, name in ((1, "good"), (0, "bad"))
-    ]
-    table = settle(counted.select("_stratum", "_good", shares).groupBy("_stratum", "rule").agg(*rejected, F.sum("_good").alias("total")))
-    error = (1 - confidence) / max(1, table.df.count())
-
-    @F.udf("double")
-    def pick(good, bad, total):
-        return pick_cutoff(good, bad, total, limit / len(RULES), error)
-
-    chosen = table.df.select("_stratum", F.struct("rule", pick("good", "bad", "total").alias("cutoff")).alias("entry"))
-    cutoffs = chosen.groupBy("_stratum").agg(F.map_from_entries(F.collect_list("entry")).alias("_cutoffs"))
-    return QualityRules(settle(cutoffs), stratum)
+    kind = F.when(F.col("_good") == 0, "bad").when(F.xxhash64(key) % SET_ASIDE == 0, "aside").otherwise("good")
+    levels = F.array(*[_level(_share(r)) for r in RULES])
+    alike = counted.filter((F.col("_good") == 1) | ~_base_failed()).groupBy("_stratum", levels.alias("levels"))
+    alike = alike.agg(*[F.count(F.when(kind == k, 1)).alias(k) for k in ("bad", "good", "aside")])
+    texts = F.collect_list(F.struct("levels", "bad", "good", "aside")).alias("texts")
+    table = settle(alike.groupBy("_stratum").agg(texts, F.sum(F.col("good") + F.col("aside")).alias("total")))
+    # Strata that no test could ever accept take no share of the confidence.
+    error = (1 - confidence) / max(1, table.df.filter(F.col("total") >= least_total(limit, 1 - confidence)).count())
+
+    @F.udf("map<string,double>")
+    def pick(texts):
+        return pick_cutoffs(*(np.array(x) for x in zip(*texts)), limit, error)
+
+    return QualityRules(settle(table.df.select("_stratum", pick("texts").alias("_cutoffs"))), stratum)

@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -101,6 +102,27 @@ def test_rules_reject_bad_texts_only_where_evidence_suffices(spark):
     assert quality_rules.fit(docs.limit(0), labels).judge(docs.limit(0)).count() == 0
 
 
+def test_some_hundred_good_texts_suffice_for_cutoffs(spark):
+    # Made-up texts; with four languages, 436 good labels prove a rate under 1%.
+    good, bad = (" ".join(f"word{i}{end}" for i in range(60)) for end in ("", "***"))
+    sizes = {"a": 440, "b": 440, "c": 440, "d": 430, "e": 5}
+    rows = [(lang, good) for lang, n in sizes.items() for _ in range(n)] + [(lang, bad) for lang in sizes for _ in range(9)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id bigint, lang string, text string")
+    labels = docs.select("doc_id", (F.col("text") == good).cast("int").alias("quality"))
+    judged = quality_rules.fit(docs, labels).judge(docs)
+    kept = {(r.lang, r.text == good): r.n for r in judged.filter("kept").groupBy("lang", "text").agg(F.count("*").alias("n")).collect()}
+    assert kept == {**{(lang, True): n for lang, n in sizes.items()}, ("d", False): 9, ("e", False): 9}
+
+
+def test_a_rule_that_hits_good_texts_leaves_the_others_their_cutoffs():
+    # Rows: good texts, good and bad ones with many capitals, bad ones with many symbols.
+    never = len(quality_rules.CUTOFFS)
+    levels = np.array([[never] * 4, [never, never, never, 2], [12, never, never, never]])
+    bad, good, aside = np.array([[0, 80, 50], [6000, 600, 0], [2000, 200, 0]])
+    assert quality_rules.pick_cutoffs(levels, bad, good, aside, 0.01, 0.05) == {"symbols": quality_rules.CUTOFFS[12]}
+    assert quality_rules.pick_cutoffs(levels, bad, good * 0, aside * 0, 0.01, 0.05) == {}
+
+
 def test_bpe_equals_the_library_and_returns_the_text(odd, spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
