@@ -57,7 +57,11 @@ RULES = (
     ("all-rights-reserved", ("reserved",)),
 )
 
-SENTENCE_END = r"(?:[.!?:;]+|\*/|-->)\s+"
+# Known sentences go on after the colon (or semicolon) of "SPDX-License-Identifier:" and "free software:".
+SENTENCE_END = r"(?:(?:[.!?]|(?<!(?i:licen[cs]e-identifier|free\s{1,9}software))[:;])+|\*/|-->)\s+"
+LINE_START = r"\n[ \t]*(?:[#*/;-]+|\d+\.(?!\d))?[ \t\r]*"
+# A blank line ends a sentence, except before an address, which notices set apart.
+PARAGRAPH_END = r"\n{2,}(?!https?:)"
 HINT = r"(?i)licen[cs]e|permission|redistribut|free software|rights reserved"
 
 
@@ -71,12 +75,12 @@ def sentence_ids(text: Column) -> Column:
     """Identifiers of the known sentences of a text, in order; empty for a null text.
 
     Lines are taken as they stand first, since notices mostly have a line of their own. Where that
-    finds nothing, or the text is a wrapped licence, sentences may run over line ends, comment
-    signs at the start of a line being dropped.
+    finds less, as in a wrapped licence, sentences may run over line ends up to the next blank line,
+    comment signs at the start of a line being dropped.
     """
     hinted = F.when(text.rlike(HINT), text).otherwise("")
     lines = _identifiers(F.split(hinted, rf"{SENTENCE_END}|\n"))
-    wrapped = _identifiers(F.split(F.regexp_replace(hinted, r"\n[ \t]*(?:[#*/;-]+|\d+\.)?[ \t]*", " "), SENTENCE_END))
+    wrapped = _identifiers(F.split(F.regexp_replace(hinted, LINE_START, "\n"), f"{SENTENCE_END}|{PARAGRAPH_END}"))
     return F.when(F.size(wrapped) > F.size(lines), wrapped).otherwise(lines)
 
 

@@ -169,3 +169,82 @@ def test_licences_by_sentence_order(spark):
     }
     docs = spark.createDataFrame([(t, "old") for t in [*texts, None]], "text string, licence string")
     assert {r.text: r.licence for r in licences.scan_licences(docs).collect()} == {**texts, None: None}
+
+
+# Notices as their licences give them; the names of owners are made up.
+NOTICES = {
+    ("MIT", "mit-grant mit-condition"): """MIT License
+
+Copyright (c) 2020 Ada Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND""",
+    ("BSD", "bsd-grant bsd-source bsd-binary"): """Copyright (c) 2020, Ada Example
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS""",
+    ("GPL-3.0", "gpl-free gpl-copy"): """    Copyright (C) 2020  Ada Example
+
+    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU General Public License for more details.
+
+    You should have received a copy of the GNU General Public License
+    along with this program.  If not, see <https://www.gnu.org/licenses/>.""",
+    ("GPL-3.0", "gpl-free"): """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    ("Apache-2.0", "apache-header apache-use apache-copy"): """Copyright 2020 Ada Example
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS""",
+    ("Apache-2.0", "apache-header"): 'Licensed under the Apache License, Version 2.0 (the "License");',
+    ("Apache-2.0", "apache-notice"): "Licensed under the Apache License, Version 2.0.",
+    ("Apache-2.0", "apache-spdx"): "// SPDX-License-Identifier: Apache-2.0",
+    ("GPL-3.0", "gpl3-notice"): "This work is licensed under the GNU General Public License, version 3.",
+    ("GPL-3.0", "gpl3-spdx"): "/* SPDX-License-Identifier: GPL-3.0-or-later */",
+    ("MIT", "mit-notice"): "Released under the MIT License.",
+    ("MIT", "mit-licensed"): "Licensed under the MIT license.",
+    ("MIT", "mit-spdx"): "# SPDX-License-Identifier: MIT",
+    ("CC-BY-NC-4.0", "cc-by-nc"): "Licensed under CC BY-NC 4.0.",
+    ("CC-BY-SA-4.0", "cc-by-sa"): "Licensed under CC BY-SA 4.0.",
+    ("CC-BY-4.0", "cc-by"): "Licensed under CC BY 4.0.",
+    ("all-rights-reserved", "reserved"): "Copyright 2020 Ada Example. All rights reserved.",
+}
+
+
+def test_every_licence_rule_matches_its_notice_as_written(spark):
+    assert set(NOTICES) == {(licence, " ".join(ids)) for licence, ids in licences.RULES}
+    forms = {"plain": str, "comment": lambda t: "\n".join(f"# {line}".rstrip() for line in t.split("\n")), "crlf": lambda t: t.replace("\n", "\r\n")}
+    rows = [(*rule, form, change(f"{notice}\n\nimport os\n")) for rule, notice in NOTICES.items() for form, change in forms.items()]
+    found = licences.scan_licences(spark.createDataFrame(rows, "expected string, ids string, form string, text string")).collect()
+    assert [(r.ids, r.form, r.licences, r.licence_sentences) for r in found if r.licences != [r.expected] or " ".join(r.licence_sentences) != r.ids] == []
