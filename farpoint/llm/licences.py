@@ -71,27 +71,35 @@ def _identifiers(parts: Column) -> Column:
     return F.filter(F.transform(plain, lambda s: known[s]), lambda name: name.isNotNull())
 
 
-def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in order; empty for a null text.
+def readings(text: Column) -> Column:
+    """Identifiers of the known sentences of a text, in order, once for each way to read it.
 
-    Lines are taken as they stand first, since notices mostly have a line of their own. Where that
-    finds less, as in a wrapped licence, sentences may run over line ends up to the next blank line,
-    comment signs at the start of a line being dropped.
+    Notices mostly have a line of their own, so lines are taken as they stand first. In the second
+    reading sentences run over line ends up to the next blank line, as in a wrapped licence, and in
+    the third over blank lines too; comment signs at the start of a line are dropped in both. All
+    are empty for a null text.
     """
     hinted = F.when(text.rlike(HINT), text).otherwise("")
-    lines = _identifiers(F.split(hinted, rf"{SENTENCE_END}|\n"))
-    wrapped = _identifiers(F.split(F.regexp_replace(hinted, LINE_START, "\n"), f"{SENTENCE_END}|{PARAGRAPH_END}"))
-    return F.when(F.size(wrapped) > F.size(lines), wrapped).otherwise(lines)
+    joined = F.regexp_replace(hinted, LINE_START, "\n")
+    ends = (rf"{SENTENCE_END}|\n", f"{SENTENCE_END}|{PARAGRAPH_END}", SENTENCE_END)
+    return F.array(*[_identifiers(F.split(t, end)) for t, end in zip((hinted, joined, joined), ends)])
+
+
+def _all_ids(found: Column) -> Column:
+    """The longest reading, the first of equals, and then what only others found."""
+    longest = F.reduce(found, F.array().cast("array<string>"), lambda most, ids: F.when(F.size(ids) > F.size(most), ids).otherwise(most))
+    return F.concat(longest, F.array_except(F.flatten(found), longest))
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``licence``, ``licences`` and ``licence_sentences``; columns so named are replaced.
 
-    ``licences`` are all licences whose rule matches, in order of the rules, ``licence`` the first of
-    them or null, and ``licence_sentences`` the identifiers found in the text.
+    ``licences`` are all licences whose rule matches in any reading of the text, in order of the
+    rules, ``licence`` the first of them or null, and ``licence_sentences`` the identifiers found.
     """
-    found = docs.withColumn("licence_sentences", sentence_ids(F.col(text)))
-    sequence = F.concat(F.lit(" "), F.array_join("licence_sentences", " "), F.lit(" "))
+    found = docs.withColumn("_readings", readings(F.col(text)))
+    found = found.withColumn("licence_sentences", _all_ids(F.col("_readings")))
+    sequence = F.concat(F.lit(" "), F.array_join(F.transform("_readings", lambda ids: F.array_join(ids, " ")), " | "), F.lit(" "))
     matches = [F.when(sequence.contains(f" {' '.join(ids)} "), F.lit(licence)) for licence, ids in RULES]
     found = found.withColumn("licences", F.array_distinct(F.array_compact(F.array(*matches))))
-    return found.withColumn("licence", F.get("licences", F.lit(0)))
+    return found.withColumn("licence", F.get("licences", F.lit(0))).drop("_readings")

@@ -248,3 +248,15 @@ def test_every_licence_rule_matches_its_notice_as_written(spark):
     rows = [(*rule, form, change(f"{notice}\n\nimport os\n")) for rule, notice in NOTICES.items() for form, change in forms.items()]
     found = licences.scan_licences(spark.createDataFrame(rows, "expected string, ids string, form string, text string")).collect()
     assert [(r.ids, r.form, r.licences, r.licence_sentences) for r in found if r.licences != [r.expected] or " ".join(r.licence_sentences) != r.ids] == []
+
+
+def test_licences_on_lines_and_across_line_ends_are_both_found(spark):
+    # Made-up documents: a heading without a full stop, a wrapped notice, and one with a blank line after each line.
+    wrapped = "This work is licensed under the GNU General\nPublic License version 3."
+    texts = {
+        f"My project\nReleased under the MIT License.\n\n{wrapped}\n": (["GPL-3.0", "MIT"], ["mit-notice", "gpl3-notice"]),
+        wrapped.replace("\n", "\n\n"): (["GPL-3.0"], ["gpl3-notice"]),
+        "Released under the MIT License.\nReleased under the MIT License.": (["MIT"], ["mit-notice", "mit-notice"]),
+    }
+    found = licences.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: (r.licences, r.licence_sentences) for r in found} == texts
