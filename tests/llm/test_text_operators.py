@@ -54,6 +54,20 @@ def test_sketch_estimates_containment_and_merges(spark):
     assert empty == 0
 
 
+def test_short_passages_are_found_in_longer_texts(spark):
+    # Passages of five shingles: about a quarter of them have no hash below the limit.
+    words = [f"w{i}" for i in range(900)]
+    rows = [(" ".join(words[i : i + 9]), " ".join(words)) for i in range(0, 890, 9)] + [("", "w1")]
+    texts = spark.createDataFrame(rows, "a string, b string")
+    both = texts.select("a", "b", *[fingerprints.sketch(F.col(c)).alias(f"{c}_sketch") for c in "ab"])
+    found = both.select(
+        fingerprints.text_likeness(*map(F.col, ("a_sketch", "b_sketch", "a", "b"))).alias("alike"),
+        (fingerprints.merged(F.col("a_sketch"), F.col("b_sketch")) == F.col("b_sketch")).alias("same"),
+    ).collect()
+    assert all(r.alike == 1 and r.same for r in found[:-1])
+    assert found[-1].alike == 0
+
+
 def test_simhash_fingerprints_equal_the_definition(odd):
     def expected(text):
         w = words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
