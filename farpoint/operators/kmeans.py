@@ -8,7 +8,8 @@ group and centre however skewed the groups are. Only the centres table, k rows p
 moves between rounds; its lineage is cut every round.
 
 The start is reproducible: centre i is the point with the (i+1)-th smallest key (or, for the
-seeded variant, the (i+1)-th smallest seeded hash of the key). Ties in distance go to the lower
+seeded variant, the (i+1)-th smallest seeded hash of the key). ``fit_best_start`` draws several
+well-spread starts instead and keeps the cheapest fit. Ties in distance go to the lower
 centre id. A centre that loses all its points stays where it is. A group stops after the first
 round in which no centre moved more than ``tol``, or after ``max_rounds`` rounds.
 """
@@ -20,13 +21,17 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farpoint.operators.models import Settled, local_table, settle
+from farpoint.operators.models import Settled, join_model, local_table, settle
 from farpoint.session import lineage_dir
 
+# Distinct positions of one group that a task works on where centres are too many to broadcast.
+SPOTS_PER_SLOT = 1_000_000
+
 
 def _cx(i: int) -> str:
     return f"c{i}_x"
@@ -97,6 +102,55 @@ def initial_centres(
     )
 
 
+def spread_starts(points: DataFrame, group: Sequence[str], key: str, k: int, starts: int, seed: int) -> Settled:
+    """Centres of ``starts`` random starts per group, numbered by the column ``start``.
+
+    The first centre of a start is any point of its group; each further one is drawn with a chance
+    proportional to the squared distance to the nearest centre drawn before, so starts spread over
+    the groups of points. Every point runs a race (an exponential variable over its weight) and the
+    least time wins, which is such a draw in one aggregation, combined map-side, for all groups and
+    starts at once. A group with fewer than k distinct positions gets a centre for each of them.
+    """
+    keys = [*group, "start"]
+    rows = points.select(*group, key, "sx", "sy").withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
+    weight, chosen = F.lit(1.0), None
+    for step in range(k):
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(step), "start", key), 11)
+        race = F.when(weight > 0, -F.log((draw + F.lit(0.5)) * F.lit(2.0**-53)) / weight)
+        drawn = rows.groupBy(*keys).agg(F.min_by("sx", race).alias("center_x"), F.min_by("sy", race).alias("center_y"))
+        drawn = drawn.filter("center_x is not null").select(*keys, F.lit(step).alias("cluster_id"), "center_x", "center_y")
+        chosen = settle(chosen.df.unionByName(drawn) if chosen else drawn)
+        wide = widen(chosen.df, keys, step + 1)
+        rows = points.select(*group, key, "sx", "sy").join(F.broadcast(wide) if chosen.small else wide, on=list(group))
+        weight = nearest(step + 1)[1]
+    return chosen
+
+
+def fit_best_start(
+    points: DataFrame,
+    group: Sequence[str],
+    key: str,
+    k: int,
+    starts: int = 16,
+    seed: int = 42,
+    max_rounds: int = 20,
+    tol: float = 1e-4,
+) -> Settled:
+    """Fits every group from several well-spread random starts and keeps its cheapest fit.
+
+    All starts share the passes over the points. Returns the centres of the kept fits with
+    ``rounds``, ``n_points`` (points nearest to the centre) and ``cost`` (their squared distances).
+    """
+    group, keys = list(group), [*group, "start"]
+    init = spread_starts(points, group, key, k, starts, seed)
+    centres = fit_kmeans(points, group, init.df, k, max_rounds, tol, model_keys=keys)
+    near = assign(points.select(*group, "sx", "sy"), centres, group, k, model_keys=keys)
+    sizes = settle(near.groupBy(*keys, "cluster_id").agg(F.count(F.lit(1)).alias("n_points"), F.sum("d2").alias("cost"))).df
+    best = sizes.groupBy(*keys).agg(F.sum("cost").alias("total")).groupBy(*group).agg(F.min_by("start", F.struct("total", "start")).alias("start"))
+    found = centres.df.join(best, keys).join(sizes, [*keys, "cluster_id"], "left").drop("start")
+    return settle(found.fillna({"n_points": 0, "cost": 0.0}))
+
+
 def fit_kmeans(
     points: DataFrame,
     group: Sequence[str],
@@ -130,18 +184,20 @@ class _RoundPlan:
     """Column expressions of one Lloyd round, built once and reused by every round.
 
     Building expressions costs a round trip to the JVM per node; a round only swaps the centres
-    table, so the expressions are made once per fit.
+    table, so the expressions are made once per fit. Points with a column ``w`` count that often.
     """
 
-    def __init__(self, k: int, model_keys: list[str]):
+    def __init__(self, k: int, model_keys: list[str], weighted: bool = False):
         self.keys = [F.col(c) for c in model_keys]
         self.cid = nearest(k)[0].alias("cluster_id")
-        self.sums = [F.sum("sx").alias("_sum_x"), F.sum("sy").alias("_sum_y"), F.count(F.lit(1)).alias("_n")]
+        self.values = ["sx", "sy", "w"] if weighted else ["sx", "sy"]
+        x, y, n = (F.col("sx") * F.col("w"), F.col("sy") * F.col("w"), F.sum("w")) if weighted else ("sx", "sy", F.count(F.lit(1)))
+        self.sums = [F.sum(x).alias("_sum_x"), F.sum(y).alias("_sum_y"), n.alias("_n")]
         self.group_keys = [*model_keys, "cluster_id"]
 
     def sums_for(self, pts: DataFrame, group: list[str], wide: DataFrame) -> DataFrame:
         """Per model and nearest centre: coordinate sums and point count (combined map-side)."""
-        chosen = pts.join(wide, on=group).select(*self.keys, self.cid, "sx", "sy")
+        chosen = pts.join(wide, on=group).select(*self.keys, self.cid, *self.values)
         return chosen.groupBy(*self.group_keys).agg(*self.sums)
 
 
@@ -202,15 +258,37 @@ def _fit_on_driver(pts, group, init, k, max_rounds, tol, model_keys) -> Settled:
     return Settled(local_table(spark, table, out_schema), True)
 
 
+def _laid_out(pts: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Points in the place where every round finds them, and the ``_slots`` of each group.
+
+    Points at one position become a single row of weight ``w``; the positions of a group are dealt
+    to as many slots as its size needs, so that no task holds a large group alone.
+    """
+    spots = pts.groupBy(*group, "sx", "sy").agg(F.count(F.lit(1)).alias("w"))
+    sizes = spots.groupBy(*group).agg(F.ceil(F.count(F.lit(1)) / F.lit(SPOTS_PER_SLOT)).cast("int").alias("_slots"))
+    sizes = settle(sizes)
+    slot = F.pmod(F.xxhash64("sx", "sy"), F.col("_slots")).cast("int")
+    spots = join_model(spots, sizes, group).withColumn("_slot", slot).drop("_slots")
+    parts = int(pts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spots = spots.repartition(parts, *group, "_slot").persist(StorageLevel.MEMORY_AND_DISK)
+    spots.count()
+    return spots, sizes.df
+
+
 def _fit_distributed(pts, group, init, k, max_rounds, tol, model_keys) -> Settled:
-    """Lloyd rounds for centre tables too large to broadcast: state checkpointed every round."""
+    """Lloyd rounds for centre tables too large to broadcast: state checkpointed every round.
+
+    The points are laid out by group once; a round sends the centres to them and only sums back.
+    """
     state = init.select(*model_keys, "cluster_id", "center_x", "center_y", F.lit(0).alias("rounds"), F.lit(False).alias("done"))
     lineage_dir(pts.sparkSession)
     state = state.checkpoint(eager=True)
-    plan = _RoundPlan(k, model_keys)
+    spots, slots = _laid_out(pts, group)
+    plan = _RoundPlan(k, model_keys, weighted=True)
     for r in range(1, max_rounds + 1):
         active = state.filter(~F.col("done"))
-        sums = plan.sums_for(pts, group, widen(active, model_keys, k))
+        wide = widen(active, model_keys, k).join(slots, group).withColumn("_slot", F.explode(F.sequence(F.lit(0), F.col("_slots") - 1)))
+        sums = plan.sums_for(spots, [*group, "_slot"], wide.drop("_slots").hint("shuffle_hash"))
         moved = active.join(sums, on=[*model_keys, "cluster_id"], how="left")
         new_x = F.coalesce(F.col("_sum_x") / F.col("_n"), F.col("center_x"))
         new_y = F.coalesce(F.col("_sum_y") / F.col("_n"), F.col("center_y"))
@@ -233,6 +311,7 @@ def _fit_distributed(pts, group, init, k, max_rounds, tol, model_keys) -> Settle
         state = state.filter(F.col("done")).unionByName(moved).checkpoint(eager=True)
         if state.filter(~F.col("done")).limit(1).count() == 0:
             break
+    spots.unpersist()
     return Settled(state.drop("done"), False)
 
 

@@ -56,6 +56,20 @@ def current_points(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def with_first_versions(raw: DataFrame) -> DataFrame:
+    """The log with each point's ``first`` version (set_id, x, y) and whether it was ``corrected``.
+
+    The first version has the least ``received_at``, ties going to the least ``x`` and then ``y``. A
+    point was corrected when its rows hold different coordinates; two nulls, two NaN and the two zeros
+    are equal. The latest versions taken from the result need no further exchange.
+    """
+    by_point = Window.partitionBy("point_id")
+    pair = F.struct("x", "y")
+    first = F.min(F.struct("received_at", "x", "y", "set_id")).over(by_point)
+    corrected = ~F.min(pair).over(by_point).eqNullSafe(F.max(pair).over(by_point))
+    return raw.withColumns({"first": first, "corrected": corrected})
+
+
 def group_value_stats(points: DataFrame, group: str = "set_id") -> DataFrame:
     """One aggregation pass that feeds both the column means and the scaler.
 

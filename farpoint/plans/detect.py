@@ -13,11 +13,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.functions.values import scaled, usable
 from farpoint.operators import kmeans as km
 from farpoint.operators import scoring as sc
 from farpoint.operators.models import Settled, settle
 from farpoint.operators.neighbors import radius_outliers
-from farpoint.operators.points import PreparedModel, fit_preparation, impute_and_scale
+from farpoint.operators.points import PreparedModel, complete_only, fit_preparation, impute_and_scale
 
 K = 5
 N_SIGMA = 2.0
@@ -34,6 +35,10 @@ class Prepared:
     group: str
     key: str
 
+    def release(self) -> None:
+        """Drops the cached points, once nothing is to be computed from them any more."""
+        self.points.unpersist()
+
 
 def prepare(points: DataFrame, group: str = "set_id", key: str = "point_id") -> Prepared:
     """Fill incomplete points with their group's mean point and standardize both axes.
@@ -62,10 +67,50 @@ class Clustering:
         return [self.prepared.group]
 
 
-def cluster(prepared: Prepared, k: int = K, seed: int | None = None, max_rounds: int = MAX_ROUNDS, tol: float = TOL) -> Clustering:
-    """Fit k centres per group from the fixed start (or a seeded random start)."""
+def standardized_centres(centres: DataFrame, prepared: Prepared) -> DataFrame:
+    """Centres ``(group, cluster_id, x, y)`` in original units, in the units of the prepared points."""
+    scale = prepared.model.model.df.select(prepared.group, "center_x", "spread_x", "center_y", "spread_y")
+    scale = F.broadcast(scale) if prepared.model.model.small else scale
+    return centres.join(scale, prepared.group).select(
+        prepared.group,
+        "cluster_id",
+        *[scaled(F.col(c), F.col(f"center_{c}"), F.col(f"spread_{c}")).alias(f"center_{c}") for c in ("x", "y")],
+    )
+
+
+def original_centres(cl: Clustering) -> DataFrame:
+    """The fitted centres ``(group, cluster_id, x, y)`` in original units."""
+    group, model = cl.prepared.group, cl.prepared.model.model
+    scale = model.df.select(group, *[F.col(f"{part}_{c}").alias(f"_{part}_{c}") for part in ("center", "spread") for c in ("x", "y")])
+    scale = F.broadcast(scale) if model.small else scale
+    back = [(F.col(f"center_{c}") * F.coalesce(f"_spread_{c}", F.lit(0.0)) + F.col(f"_center_{c}")).alias(c) for c in ("x", "y")]
+    return cl.centres.df.join(scale, group).select(group, "cluster_id", *back)
+
+
+def cluster(
+    prepared: Prepared,
+    k: int = K,
+    seed: int | None = None,
+    max_rounds: int = MAX_ROUNDS,
+    tol: float = TOL,
+    initial_centers: DataFrame | None = None,
+    starts: int = 1,
+) -> Clustering:
+    """Fit k centres per group from the fixed start, or from a seeded random one.
+
+    ``initial_centers`` holds ``(group, cluster_id, x, y)`` in original units, with ids below k;
+    groups without a row there start as usual. With ``starts`` above one, that many random, well-spread
+    starts are fitted and each group keeps the cheapest fit.
+    """
     group = [prepared.group]
+    if starts > 1:
+        seed = 42 if seed is None else seed
+        best = km.fit_best_start(prepared.points, group, prepared.key, k, starts, seed, max_rounds, tol)
+        return Clustering(prepared, Settled(best.df.drop("n_points", "cost"), best.small), k)
     init = km.initial_centres(prepared.points, group, prepared.key, k, seed=seed)
+    if initial_centers is not None:
+        given = settle(standardized_centres(initial_centers, prepared)).df
+        init = init.join(given.select(*group).distinct(), group, "left_anti").unionByName(given)
     centres = km.fit_kmeans(prepared.points, group, init, k, max_rounds=max_rounds, tol=tol)
     return Clustering(prepared, centres, k)
 
@@ -192,13 +237,21 @@ class FrozenModel:
     k: int
 
 
+def freeze(cl: Clustering, stats: Settled | None = None) -> FrozenModel:
+    """The model behind the Euclidean verdicts of a clustering, ready to score other points."""
+    group = cl.prepared.group
+    thr = sc.thresholds((stats or cluster_stats(cl)).df, cl.group).select(group, "cluster_id", "threshold")
+    every = cl.centres.df.select(group, "cluster_id").join(thr, on=[group, "cluster_id"], how="left")
+    return FrozenModel(cl.prepared.model.model, cl.centres, settle(every), group, cl.k)
+
+
 def fit_frozen(points: DataFrame, group: str = "set_id", key: str = "point_id", k: int = K) -> FrozenModel:
     """Fits fill values, scaler, fixed-start centres and per-cluster thresholds on ``points``."""
-    cl = cluster(prepare(points, group, key), k=k)
-    stats = cluster_stats(cl)
-    thr = sc.thresholds(stats.df, cl.group).select(group, "cluster_id", "threshold")
-    every = cl.centres.df.select(group, "cluster_id").join(thr, on=[group, "cluster_id"], how="left")
-    return FrozenModel(cl.prepared.model.model, cl.centres, settle(every), group, k)
+    prepared = prepare(points, group, key)
+    model = freeze(cluster(prepared, k=k))
+    if model.centres.small and model.thresholds.small:
+        prepared.release()
+    return model
 
 
 def score_frozen(points: DataFrame, model: FrozenModel) -> DataFrame:
@@ -231,6 +284,10 @@ def _points_frame(points: DataFrame, group: str | None, key: str | None, cols: t
     return df, group, key
 
 
+def _centres_frame(centres: DataFrame | None, group: str | None) -> DataFrame | None:
+    return centres.withColumn("_group", F.lit(0).cast("long")) if centres is not None and group is None else centres
+
+
 def detect_euclidean(
     points: DataFrame,
     group: str | None = None,
@@ -241,16 +298,21 @@ def detect_euclidean(
     seed: int | None = None,
     max_rounds: int = MAX_ROUNDS,
     tol: float = TOL,
+    initial_centers: DataFrame | None = None,
+    starts: int = 1,
 ) -> DataFrame:
     """Flags points farther from their k-means centre than mean + n_sigma deviations.
 
     ``group`` names the column whose values get separate models (None: one model for the whole
     table); ``key`` orders the points for the fixed start (None: a generated row id). With a
     ``seed`` the start is drawn at random. Fitting ends after ``max_rounds`` rounds, or once no
-    centre moves more than ``tol``.
+    centre moves more than ``tol``. ``initial_centers`` (the group column if any, ``cluster_id``, ``x``
+    and ``y`` in the points' own units) sets the start, and ``starts`` above one keeps the best of as many.
     """
     df, g, kk = _points_frame(points, group, key, cols)
-    return euclidean_flags(cluster(prepare(df, g, kk), k=k, seed=seed, max_rounds=max_rounds, tol=tol), n_sigma=n_sigma)
+    initial_centers = _centres_frame(initial_centers, group)
+    cl = cluster(prepare(df, g, kk), k, seed, max_rounds, tol, initial_centers, starts)
+    return euclidean_flags(cl, n_sigma=n_sigma)
 
 
 def detect_mahalanobis(
@@ -263,10 +325,17 @@ def detect_mahalanobis(
     seed: int | None = None,
     max_rounds: int = MAX_ROUNDS,
     tol: float = TOL,
+    initial_centers: DataFrame | None = None,
+    starts: int = 1,
 ) -> DataFrame:
-    """Flags points whose Mahalanobis distance to their centre exceeds mean + n_sigma deviations."""
+    """Flags points whose Mahalanobis distance to their centre exceeds mean + n_sigma deviations.
+
+    Takes the arguments of ``detect_euclidean``.
+    """
     df, g, kk = _points_frame(points, group, key, cols)
-    return mahalanobis_flags(cluster(prepare(df, g, kk), k=k, seed=seed, max_rounds=max_rounds, tol=tol), n_sigma=n_sigma)
+    initial_centers = _centres_frame(initial_centers, group)
+    cl = cluster(prepare(df, g, kk), k, seed, max_rounds, tol, initial_centers, starts)
+    return mahalanobis_flags(cl, n_sigma=n_sigma)
 
 
 def detect_radius(
@@ -276,7 +345,17 @@ def detect_radius(
     group: str | None = None,
     key: str | None = None,
     cols: tuple[str, str] = ("x", "y"),
+    scale: bool = True,
 ) -> DataFrame:
-    """Flags points with fewer than ``min_neighbors`` others within ``radius`` (standardized)."""
+    """Flags points with fewer than ``min_neighbors`` others within ``radius``, in standardized units.
+
+    Without ``scale`` distances are in the points' own units and nothing is filled in: a point with a
+    coordinate that is null, NaN or infinite has no neighbours and is nobody's.
+    """
     df, g, kk = _points_frame(points, group, key, cols)
-    return radius_flags(prepare(df, g, kk), radius=radius, min_neighbors=min_neighbors)
+    if scale:
+        return radius_flags(prepare(df, g, kk), radius=radius, min_neighbors=min_neighbors)
+    df = df.withColumn("sx", F.col("x")).withColumn("sy", F.col("y")).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = radius_outliers(complete_only(df), [g], radius, min_neighbors, onto=df)
+    lone = ~(usable("x") & usable("y"))
+    return flagged.withColumn("is_outlier", F.col("is_outlier") | (lone & F.lit(min_neighbors > 0))).drop("sx", "sy")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.values import usable, utc_day, zero_signless
@@ -217,11 +217,15 @@ def outliers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def source_name() -> Column:
+    """A sending channel without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(F.col("source"), r"\A\s+|\s+\z", ""))
+
+
 def source_outlier_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending channel (trimmed, lower-cased): sets, points and Euclidean outliers."""
     flagged = _euclidean(spark, tables_dir, extra=("source",))
-    norm = F.lower(F.regexp_replace(F.col("source"), r"\A\s+|\s+\z", ""))
-    return flagged.groupBy(norm.alias("source")).agg(
+    return flagged.groupBy(source_name().alias("source")).agg(
         F.count_distinct(GROUP).alias("n_sets"),
         F.count(F.lit(1)).alias("n_points"),
         F.count_if("is_outlier").alias("n_outliers"),
@@ -307,12 +311,17 @@ def grid_cell_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the detectors side by side --------------------------------------------------------------
 
 
-def flags_of_all_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
+def flags_of_all_methods(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every detected point with its Euclidean, Mahalanobis and radius verdicts."""
-    cl = _clustered(spark, tables_dir)
+    return all_verdicts(_clustered(spark, tables_dir, extra), extra)
+
+
+def all_verdicts(cl: detect.Clustering, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The verdicts of all three detectors on clustered points; ``extra`` names columns to keep."""
     both = detect.both_flags(cl).select(
         GROUP,
         KEY,
+        *extra,
         "x",
         "y",
         "was_imputed",
@@ -328,6 +337,7 @@ def flags_of_all_methods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return radius.select(
         GROUP,
         KEY,
+        *extra,
         "x",
         "y",
         "was_imputed",
@@ -526,7 +536,7 @@ def training_cutoff():
     return F.timestamp_micros(F.lit(int(instant.timestamp()) * 1_000_000))
 
 
-def _store_model(spark: SparkSession, model: detect.FrozenModel, path: str) -> detect.FrozenModel:
+def store_model(spark: SparkSession, model: detect.FrozenModel, path: str) -> detect.FrozenModel:
     """Writes the model's parts under ``path`` and returns the model read back from there."""
     parts = {}
     for name in ("prep", "centres", "thresholds"):
@@ -540,7 +550,7 @@ def frozen_set_model(spark: SparkSession, tables_dir: str, model_dir: str) -> de
     """Fits the per-set Euclidean models on points measured before the cutoff and stores them."""
     cur = latest_points(spark, tables_dir)
     training = cur.filter(F.col("observed_at") < training_cutoff()).select(GROUP, KEY, "x", "y")
-    return _store_model(spark, detect.fit_frozen(training, GROUP, KEY), model_dir)
+    return store_model(spark, detect.fit_frozen(training, GROUP, KEY), model_dir)
 
 
 def score_with_frozen_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators.lines import KMEANS_METHODS, parse_result_text
 from farpoint.operators.models import settle
+from farpoint.plans import detect
 from farpoint.sources import tables
 
 RESULT_KEY = ["run_id", "part_file", "line_no"]
@@ -122,3 +123,38 @@ def result_threshold_brackets(spark: SparkSession, tables_dir: str) -> DataFrame
         F.max(F.when(~F.col("is_outlier"), dist)).alias("max_inlier_distance"),
         F.min(F.when(F.col("is_outlier"), dist)).alias("min_outlier_distance"),
     )
+
+
+def rerun_result_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per result folder in original units: outliers as written, and as its detector finds them now.
+
+    Each folder's points take the place of a set and their order of writing that of a point id. The
+    counts show what a rebuilt job would change before it replaces the old one.
+    """
+    written = _parsed(spark, tables_dir).filter("units = 'original'")
+    rows = written.select("run_id", F.struct("part_file", "line_no").alias("place"), "x", "y", "job_id", "set_id", "method", F.col("is_outlier").alias("before"))
+    prepared = detect.prepare(rows, "run_id", "place")
+    clustered, by_radius = (
+        detect.Prepared(prepared.points.filter(of_method), prepared.model, "run_id", "place")
+        for of_method in (F.col("method").isin(*KMEANS_METHODS), ~F.col("method").isin(*KMEANS_METHODS))
+    )
+    both = detect.both_flags(detect.cluster(clustered))
+    now = F.when(F.col("method") == KMEANS_METHODS[0], F.col("is_outlier")).otherwise(F.col("m_outlier"))
+    keep = ["run_id", "job_id", "set_id", "method", "before"]
+    flags = both.select(*keep, now.alias("now")).unionByName(detect.radius_flags(by_radius).select(*keep, F.col("is_outlier").alias("now")))
+    return flags.groupBy("run_id").agg(
+        F.min("job_id").alias("job_id"),
+        F.min("set_id").alias("set_id"),
+        F.min("method").alias("method"),
+        F.count(F.lit(1)).alias("n_points"),
+        F.count_if("before").alias("n_outliers_before"),
+        F.count_if("now").alias("n_outliers_now"),
+        F.count_if(F.col("before") != F.col("now")).alias("n_changed"),
+    )
+
+
+def radius_flags_as_written(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standardized results of earlier runs with a radius verdict, in the units they were written in."""
+    rows = _parsed(spark, tables_dir).filter("units = 'scaled'").select(*RESULT_KEY, "x", "y", "cluster_id", F.col("is_outlier").alias("written"))
+    flagged = detect.detect_radius(rows, detect.RADIUS, detect.MIN_NEIGHBORS, group="run_id", key="line_no", scale=False)
+    return flagged.select(*RESULT_KEY, "x", "y", "cluster_id", F.col("written").alias("is_outlier"), F.col("is_outlier").alias("radius_outlier"))
