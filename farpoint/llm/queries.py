@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import bpe, language, licences, mixing, quality_model, quality_rules, simhash
+from farpoint.llm import bpe, language, licences, mixing, quality_model, quality_rules, ranking, simhash
 
 GOOD_SCORE = 0.3
 
@@ -95,3 +95,9 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = quality_rules.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     columns = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
     return rules.judge(docs).select("doc_id", *columns)
+
+
+def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by shared terms, to find leaked items."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return ranking.rank_documents(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_RANGE = 1_000_000
+
+def _up_to(size: int, rows: int) -> int:
+    """The hash below which ``size`` of ``rows`` rows lie, among all 64-bit numbers."""
+    return (1 << 64) * min(size, rows) // max(1, rows) - (1 << 63)
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int, group: str | None = None) -> DataFrame:
@@ -15,11 +18,11 @@ def bounded_sample(rows: DataFrame, key: str, size: int, group: str | None = Non
     groups must be small (a few thousand), as their shares become one expression.
     """
     rows = rows.filter(F.col(key).isNotNull())
-    place = F.pmod(F.xxhash64(F.col(key), F.lit("training sample")), F.lit(_RANGE))
+    place = F.xxhash64(F.col(key), F.lit("training sample")).cast("decimal(20,0)")
     if group is None:
-        return rows.filter(place < F.lit(int(_RANGE * min(1.0, size / max(1, rows.count())))))
-    shares = {r[0]: int(_RANGE * min(1.0, size / r[1])) for r in rows.filter(F.col(group).isNotNull()).groupBy(group).count().collect()}
+        return rows.filter(place < F.lit(str(_up_to(size, rows.count()))).cast("decimal(20,0)"))
+    shares = {r[0]: str(_up_to(size, r[1])) for r in rows.filter(F.col(group).isNotNull()).groupBy(group).count().collect()}
     if not shares:
         return rows.limit(0)
     limits = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
-    return rows.filter(place < limits[F.col(group)])
+    return rows.filter(place < limits[F.col(group)].cast("decimal(20,0)"))

@@ -20,7 +20,8 @@ SLICE_BYTES = 1 << 19
 BATCH_SETTING, DEFAULT_BATCH, TEXTS_PER_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000", "1000"
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+# A prime and a base for each of the two remainders that identify a span.
+_FIELDS = ((2_147_483_647, 1_299_709_133), (2_147_483_629, 1_610_612_741))
 
 # Byte classes: 0 white space, 1 letters, digits and everything beyond ASCII, 2 other symbols.
 WORD_BYTES = np.array([0 if b in b" \t\n\v\f\r" else 1 for b in range(256)], dtype=np.uint8)
@@ -79,22 +80,29 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = np.full(size, _MULTIPLIER), np.full(size, _INVERSE)
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+@lru_cache(maxsize=4)
+def _powers(size: int, prime: int, base: int) -> np.ndarray:
+    """The first ``size`` (a power of two) powers of ``base``, modulo ``prime``."""
+    out = np.ones(1, np.uint64)
+    while len(out) < size:
+        out = np.concatenate([out, out * np.uint64(pow(base, len(out), prime)) % np.uint64(prime)])
+    return out
 
 
 def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of ``symbols`` (bytes or code points), from one running sum."""
-    up, down = _powers(1 << max(19, (len(symbols) - 1).bit_length()))
-    total = np.zeros(len(symbols) + 1, np.uint64)
-    total[1:] = symbols
-    total[1:] += np.uint64(1)
-    total[1:] *= up[: len(symbols)]
-    np.cumsum(total, out=total)
-    return mix((total[ends] - total[starts]) * down[starts])
+    """A hash of each span of ``symbols`` (bytes or code points), from running sums.
+
+    A span is read as a polynomial, whose remainders by two primes make up the 62 bits. Sums modulo a
+    power of two would be cheaper, but give some long regular texts and their opposites the same value.
+    """
+    size = 1 << max(19, (len(symbols) - 1).bit_length())
+    whole = np.zeros(len(starts), np.uint64)
+    for prime, base in _FIELDS:
+        up, down, p = _powers(size, prime, base), _powers(size, prime, pow(base, -1, prime)), np.uint64(prime)
+        total = np.zeros(len(symbols) + 1, np.uint64)
+        np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[: len(symbols)] % p, out=total[1:])
+        whole = whole << np.uint64(31) | (total[ends] - total[starts]) % p * down[starts] % p
+    return mix(whole)
 
 
 def spans(data: np.ndarray, bounds: np.ndarray, classes: np.ndarray = WORD_BYTES):
