@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import bpe, language, licences, mixing, quality_model, quality_rules, ranking, simhash
+from farpoint.llm import bpe, language, licences, mixing, quality_model, quality_rules, ranking, simhash, skew, warc
+from farpoint.session import scratch_path
 
 GOOD_SCORE = 0.3
 
@@ -101,3 +102,22 @@ def benchmark_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents closest to each benchmark item by shared terms, to find leaked items."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     return ranking.rank_documents(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str, archive_dir: str | None = None, date: str = "2026-04-01T00:00:00Z") -> DataFrame:
+    """Each page as found in WARC archives written from the table: size and digest of its payload, and what it revisits."""
+    path = archive_dir or scratch_path(spark, "warc")
+    warc.write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path, date)
+    found = warc.read_pages(spark, path)
+    found = found.select("record_id", "record_type", "refers_to", F.length("payload").cast("bigint").alias("size"), F.sha1("payload").alias("digest")).checkpoint()
+    uses = found.groupBy("refers_to").agg(F.count(F.lit(1)).alias("uses"))
+    originals = found.filter("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("size").alias("_size"), F.col("digest").alias("_digest"))
+    found = skew.look_up(found, originals.distinct().join(uses, "refers_to"), "refers_to", "uses", F.col("record_id"))
+    page = lambda record: F.nullif(F.split_part(F.col(record), F.lit(":"), F.lit(3)), F.lit("")).cast("bigint")
+    return found.select(
+        page("record_id").alias("page_id"),
+        F.coalesce("size", "_size").alias("payload_bytes"),
+        F.coalesce("digest", "_digest").alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )
