@@ -7,8 +7,9 @@ sent to every anchor within two bits (covering radius plus threshold), about 16
 linked fingerprints thus meet at the home of either, and only there are they compared in full.
 
 Copies collapse to one fingerprint first. An anchor where many fingerprints meet is dealt out in
-blocks, and a comparison of two blocks returns a spanning star of each connected group in them,
-never all pairs, so links grow with the number of fingerprints.
+blocks, and the comparisons of its blocks to several tasks. A comparison of two blocks returns a
+spanning star of each connected group in them, never all pairs, so links grow with the number of
+fingerprints.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from farpoint.llm.text_arrays import lists, text_udf
 from farpoint.session import lineage_dir
 
 BLOCK = 1024
+HOMES_PER_TASK = 4  # blocks of one anchor that a task compares with all others there
 HALF_BITS = 31
 MAX_BITS = 3
 
@@ -114,16 +116,19 @@ def links(prints: DataFrame, fp: str = "fp", bits: int = MAX_BITS) -> DataFrame:
     homes = cells.filter("place < 2").select("anchor").distinct()
     met = cells.join(homes, "anchor").checkpoint()
     sizes = met.groupBy("anchor").agg(F.count("*").alias("size")).filter("size > 1")
-    dealt = met.join(sizes, "anchor").withColumn("block", F.pmod(F.xxhash64("fp"), F.ceil(F.col("size") / BLOCK)))
-    guests = dealt.groupBy("anchor", "block").agg(F.collect_list("fp").alias("guests"))
+    dealt = met.join(sizes, "anchor").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("fp"), "blocks"))
+    guests = dealt.groupBy("anchor", "blocks", "block").agg(F.collect_list("fp").alias("guests"))
+    guests = guests.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / HOMES_PER_TASK))))
     hosts = dealt.filter("place < 2").groupBy("anchor", "block").agg(F.collect_list("fp").alias("homes"))
+    hosts = hosts.withColumn("part", F.floor(F.col("block") / HOMES_PER_TASK))
 
     @text_udf("array<struct<a: bigint, b: bigint>>")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         both = [[x.values.to_numpy() for x in column] for column in (a, b)]
         return pa.array(_stars(*both, bits), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    meetings = hosts.select("anchor", "homes").join(guests.select("anchor", "guests"), "anchor")
+    meetings = hosts.select("anchor", "part", "homes").join(guests.select("anchor", "part", "guests"), ["anchor", "part"])
     return meetings.select(F.explode(compare("homes", "guests")).alias("link")).select("link.*").distinct()
 
 

@@ -149,3 +149,15 @@ def test_longest_url_rule_decides(spark):
     pages = spark.createDataFrame([(u,) for u in cases], "url string")
     judged = url_filter.judge_urls(pages, pages.limit(0), rules).collect()
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in judged} == cases
+
+
+def test_a_busy_anchor_is_shared_by_many_tasks(spark):
+    """20,000 different fingerprints around one anchor: values that agree in 31 bits, one home for all."""
+    prints = spark.range(20_000).select((F.col("id") * 4_294_967_296 * 7).alias("fp"))
+    found = simhash.links(prints)
+    groups = {r.node: r.component for r in components.components(found).collect()}
+    rng = np.random.default_rng(1)
+    values = np.arange(20_000, dtype=np.int64) * 4_294_967_296 * 7
+    for value in rng.choice(values, 50):
+        close = values[np.bitwise_count((values ^ value).view(np.uint64)) <= 3]
+        assert len({groups.get(int(v), int(v)) for v in close}) == 1
