@@ -1,7 +1,9 @@
 """From raw documents to token ids: the text operators in the order a training corpus needs them.
 
 Each stage takes ``(spark, docs, tables_dir)`` and returns the documents it keeps, with the same
-columns; the last adds their tokens. Between stages documents are written as Parquet to the shared
+columns, whatever else these hold; the last adds their tokens, in place of columns of the same names.
+Null and empty texts are judged like any other text, documents without an id are never repeats of
+others, and an empty table stays empty. Between stages documents are written as Parquet to the shared
 checkpoint folder, so that a lost executor repeats part of one stage at most.
 """
 
@@ -28,7 +30,8 @@ def drop_bad_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents that pass the quality rules."""
     rules = quality_rules.fit(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return rules.judge(docs).filter("kept").select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("whole"), "lang", "text")
+    return rules.judge(whole).filter("kept").select("whole.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,7 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     No document is repeated, so ids stay unique; what small sources lack comes from their siblings.
     """
     levels = {"form": text_form(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.plan_mixture(docs, levels, {}, share=MIXTURE_SHARE).select(docs).drop("epoch")
+    whole = docs.select(F.struct(*docs.columns).alias("whole"), "doc_id", "text", "lang", "source")
+    return mixing.plan_mixture(docs, levels, {}, share=MIXTURE_SHARE).select(whole).select("whole.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
