@@ -97,10 +97,13 @@ def span_hashes(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     """
     size = 1 << max(19, (len(symbols) - 1).bit_length())
     whole = np.zeros(len(starts), np.uint64)
+    values = symbols.astype(np.uint64) + np.uint64(1)
+    small = int(values.max(initial=0)) * len(values) < 1 << 33  # sums of their products with remainders fit into 64 bits
     for prime, base in _FIELDS:
         up, down, p = _powers(size, prime, base), _powers(size, prime, pow(base, -1, prime)), np.uint64(prime)
         total = np.zeros(len(symbols) + 1, np.uint64)
-        np.cumsum((symbols.astype(np.uint64) + np.uint64(1)) * up[: len(symbols)] % p, out=total[1:])
+        terms = values * up[: len(symbols)]
+        np.cumsum(terms if small else terms % p, out=total[1:])
         whole = whole << np.uint64(31) | (total[ends] - total[starts]) % p * down[starts] % p
     return mix(whole)
 
