@@ -56,6 +56,39 @@ def current_points(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def versions(raw: DataFrame) -> DataFrame:
+    """Every version of each point with the period in which it was current.
+
+    Of rows received at the same instant the one with the greatest x counts, then the greatest y, set
+    and time of measurement (null lowest, NaN highest). A counting row that repeats the one before it
+    starts no version; two nulls, two NaN and the two zeros are equal. ``valid_to`` is null for the last
+    version. The only exchange is that by ``point_id``, and a point only has a handful of rows.
+    """
+    values = ["set_id", "x", "y", "observed_at"]
+    arrival = Window.partitionBy("point_id").orderBy("received_at")
+    every = Window.partitionBy("point_id").orderBy("received_at", "x", "y", "set_id", "observed_at")
+    following = F.lead(F.struct("received_at")).over(every)
+    counting = raw.select("point_id", *values, "received_at", following.alias("_next")).filter(
+        F.col("_next").isNull() | ~F.col("_next.received_at").eqNullSafe(F.col("received_at"))
+    )
+    before = F.lag(F.struct(*values)).over(arrival)
+    same = [F.col(f"_before.{c}").eqNullSafe(F.col(c)) for c in values]
+    repeats = F.col("_before").isNotNull() & same[0] & same[1] & same[2] & same[3]
+    return counting.withColumn("_before", before).filter(~repeats).select(
+        "point_id",
+        F.row_number().over(arrival).alias("version"),
+        *values,
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(arrival).alias("valid_to"),
+    )
+
+
+def versions_at(history: DataFrame, instant: Column) -> DataFrame:
+    """The points as they were known at an instant, from a table of ``versions``."""
+    ended = F.coalesce(F.col("valid_to") <= instant, F.lit(False))
+    return history.filter((F.col("valid_from") <= instant) & ~ended)
+
+
 def with_first_versions(raw: DataFrame) -> DataFrame:
     """The log with each point's ``first`` version (set_id, x, y) and whether it was ``corrected``.
 

@@ -12,6 +12,7 @@ from farpoint.functions.values import MICROS_PER_HOUR, nonfinite, usable, zero_s
 from farpoint.operators import keyed
 from farpoint.operators import points as pts
 from farpoint.operators.models import settle
+from farpoint.plans.sinks import store
 from farpoint.session import scratch_path
 from farpoint.sources import tables
 
@@ -155,6 +156,15 @@ def orphan_points(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return spark.read.parquet(path)
 
 
+def point_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every version of each point with the period in which it was current, written as a table.
+
+    ``points.versions_at`` restores from it the points that any past run saw.
+    """
+    out = output_dir or scratch_path(spark, "point-history")
+    return store(spark, pts.versions(tables.raw_points(spark, tables_dir)), os.path.join(out, "history"))
+
+
 # --- keyed upsert of hourly loads -------------------------------------------------------------
 
 

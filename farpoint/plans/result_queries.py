@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions.values import zero_signless
 from farpoint.operators.lines import KMEANS_METHODS, parse_result_text
 from farpoint.operators.models import settle
 from farpoint.plans import detect
@@ -99,6 +100,25 @@ def compare_result_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def join_result_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per detection job and position: the verdicts of all three methods side by side.
+
+    Written results carry no point key, so rows belong together when their coordinates are equal. A
+    position is an outlier of a method when any of its rows there is, and the verdict is null where the
+    method's folder has none, as after a damaged line. ``n_points`` is the most rows that one folder has
+    there. Rows are counted per folder first, so a position that fills a job moves as a few rows.
+    """
+    place = ["job_id", "set_id", "x", "y"]
+    written = _parsed(spark, tables_dir).filter("units = 'original'")
+    written = written.withColumns({"x": zero_signless("x"), "y": zero_signless("y")})
+    folders = written.groupBy(*place, "run_id", "method").agg(F.count(F.lit(1)).alias("n"), F.max("is_outlier").alias("hit"))
+    verdicts = [
+        F.max(F.when(F.col("method") == method, F.col("hit"))).alias(name)
+        for method, name in ((KMEANS_METHODS[0], "euclidean_outlier"), (KMEANS_METHODS[1], "mahalanobis_outlier"), ("radius", "radius_outlier"))
+    ]
+    return folders.groupBy(*place).agg(*verdicts, F.max("n").alias("n_points"))
+
+
 def result_threshold_brackets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scaled Euclidean folder and cluster: centre and the interval holding its threshold."""
     parsed = _parsed(spark, tables_dir).filter(

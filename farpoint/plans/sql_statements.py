@@ -206,6 +206,29 @@ FROM latest
 WHERE set_id NOT IN (SELECT set_id FROM point_sets)
 """
 
+POINT_VERSIONS_SQL = """
+WITH counting AS (
+    SELECT point_id, set_id, x, y, observed_at, received_at FROM raw_points
+    QUALIFY row_number() OVER (
+        PARTITION BY point_id, received_at
+        ORDER BY x DESC NULLS LAST, y DESC NULLS LAST, set_id DESC NULLS LAST, observed_at DESC NULLS LAST
+    ) = 1
+),
+changes AS (
+    SELECT * FROM counting
+    WINDOW arrival AS (PARTITION BY point_id ORDER BY received_at)
+    QUALIFY row_number() OVER arrival = 1
+        OR set_id IS DISTINCT FROM lag(set_id) OVER arrival
+        OR x IS DISTINCT FROM lag(x) OVER arrival
+        OR y IS DISTINCT FROM lag(y) OVER arrival
+        OR observed_at IS DISTINCT FROM lag(observed_at) OVER arrival
+)
+SELECT point_id, CAST(row_number() OVER arrival AS INTEGER) AS version, set_id, x, y, observed_at,
+    received_at AS valid_from, lead(received_at) OVER arrival AS valid_to
+FROM changes
+WINDOW arrival AS (PARTITION BY point_id ORDER BY received_at)
+"""
+
 RUNNING_SET_STATISTICS_SQL = f"""
 WITH {_LATEST}
 SELECT set_id, count(*) AS n_points,
@@ -398,6 +421,22 @@ FROM kept WHERE units = 'original'
 GROUP BY job_id, method
 """
 
+JOINED_RESULT_FOLDERS_SQL = f"""
+WITH {_RESULTS},
+folders AS (
+    SELECT job_id, set_id, x + 0.0 AS x, y + 0.0 AS y, run_id, method, count(*) AS n, bool_or(is_outlier) AS hit
+    FROM kept WHERE units = 'original'
+    GROUP BY ALL
+)
+SELECT job_id, set_id, x, y,
+    bool_or(hit) FILTER (WHERE method = 'kmeans_euclidean') AS euclidean_outlier,
+    bool_or(hit) FILTER (WHERE method = 'kmeans_mahalanobis') AS mahalanobis_outlier,
+    bool_or(hit) FILTER (WHERE method = 'radius') AS radius_outlier,
+    max(n) AS n_points
+FROM folders
+GROUP BY job_id, set_id, x, y
+"""
+
 RESULT_THRESHOLD_BRACKETS_SQL = f"""
 WITH {_RESULTS},
 scaled AS (SELECT * FROM kept WHERE method = 'kmeans_euclidean' AND units = 'scaled'),

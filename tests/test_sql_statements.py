@@ -29,6 +29,7 @@ CASES = [
     (lq.point_quality_report, ref.POINT_LOG_QUALITY_SQL, ["set_id"]),
     (lq.batch_load_report, ref.HOURLY_LOAD_REPORT_SQL, ["batch_id"]),
     (lq.orphan_points, ref.UNREGISTERED_SET_POINTS_SQL, ["point_id"]),
+    (lq.point_history, ref.POINT_VERSIONS_SQL, ["point_id", "version"]),
     (lq.merge_point_batches, ref.LATEST_POINT_VERSIONS_WITHOUT_COUNT_SQL, ["point_id"]),
     (fq.parse_point_lines, ref.PARSED_POINT_LINES_SQL, ["file_id", "line_no"]),
     (fq.complete_points, ref.COMPLETE_POINT_LINES_SQL, ["file_id", "line_no"]),
@@ -40,6 +41,7 @@ CASES = [
     (rq.result_run_summary, ref.RESULT_FOLDER_SUMMARY_SQL, ["run_id"]),
     (rq.result_cluster_sizes, ref.RESULT_CLUSTER_SIZES_SQL, ["run_id", "cluster_id"]),
     (rq.compare_result_files, ref.RESULT_METHOD_COMPARISON_SQL, ["job_id", "method"]),
+    (rq.join_result_folders, ref.JOINED_RESULT_FOLDERS_SQL, ["job_id", "set_id", "x", "y"]),
     (rq.result_threshold_brackets, ref.RESULT_THRESHOLD_BRACKETS_SQL, ["run_id", "cluster_id"]),
 ]
 
