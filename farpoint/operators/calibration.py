@@ -26,6 +26,8 @@ from farpoint.operators.neighbors import cell, collapse, neighbor_pairs, unsettl
 # square root of their number away from the mean.
 FINEST, COARSEST = -104, 24
 PROBES = 5
+# Tried first, since most radii lie among them.
+USUAL = (-12, -6, -4, -2, 0)
 BINS_PER_UNIT = 1024
 # A distance within the bracket is below this many of its lower ends: twice the diagonal of two cells.
 REACH = 6.0
@@ -35,28 +37,30 @@ def _side(exponent: str):
     return F.pow(F.lit(2.0), F.col(exponent))
 
 
-def _sparse_weights(coords: DataFrame, keys: list[str], min_neighbors: int) -> DataFrame:
-    """Per group and side: the points with ``min_neighbors`` or fewer points in the 3x3 cells around them."""
-    cells = coords.groupBy(*keys, cell("sx", _side("e")).alias("gx"), cell("sy", _side("e")).alias("gy")).agg(F.sum("w").alias("w"))
+def _block_totals(coords: DataFrame, keys: list[str], side) -> DataFrame:
+    """Per cell of the given side: its ``own`` points (null if none) and those ``near``, in the 3x3 cells around."""
+    cells = coords.groupBy(*keys, cell("sx", side).alias("gx"), cell("sy", side).alias("gy")).agg(F.sum("w").alias("w"))
     around = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
     own = F.when((F.col("o.dx") == 0) & (F.col("o.dy") == 0), F.col("w"))
-    blocks = (
+    return (
         cells.withColumn("o", F.explode(around))
         .select(*keys, (F.col("gx") + F.col("o.dx")).alias("gx"), (F.col("gy") + F.col("o.dy")).alias("gy"), "w", own.alias("own"))
         .groupBy(*keys, "gx", "gy")
         .agg(F.sum("w").alias("near"), F.sum("own").alias("own"))
     )
+
+
+def _sparse_weights(coords: DataFrame, keys: list[str], min_neighbors: int) -> DataFrame:
+    """Per group and side: the points with ``min_neighbors`` or fewer points in the 3x3 cells around them."""
     sparse = F.when(F.col("near") <= min_neighbors, F.col("own"))
-    return blocks.groupBy(*keys).agg(F.coalesce(F.sum(sparse), F.lit(0)).alias("n_sparse"))
+    return _block_totals(coords, keys, _side("e")).groupBy(*keys).agg(F.coalesce(F.sum(sparse), F.lit(0)).alias("n_sparse"))
 
 
 def _brackets(coords: DataFrame, allowed: DataFrame, group: list[str], min_neighbors: int) -> Settled:
     """Per group: neighbouring exponents ``lo`` and ``hi`` between which few enough points become sparse."""
     found = settle(allowed.withColumns({"lo": F.lit(FINEST), "hi": F.lit(COARSEST)}))
-    width = COARSEST - FINEST
-    while width > 1:
-        step = -(-width // (PROBES + 1))
-        sides = F.filter(F.transform(F.sequence(F.lit(1), F.lit(PROBES)), lambda i: F.col("lo") + i * step), lambda e: e < F.col("hi"))
+    sides = F.array(*[F.lit(e) for e in USUAL])
+    while True:
         probes = Settled(found.df.select(*group, F.explode(sides).alias("e")), found.small)
         counts = _sparse_weights(join_model(coords, probes, group), [*group, "e"], min_neighbors)
         many = F.col("n_sparse") > F.col("n_allowed")
@@ -65,18 +69,26 @@ def _brackets(coords: DataFrame, allowed: DataFrame, group: list[str], min_neigh
         )
         moved = found.df.join(moved, group, "left")
         found = settle(moved.select(*group, "n_allowed", F.coalesce("_lo", "lo").alias("lo"), F.coalesce("_hi", "hi").alias("hi")))
-        width = step
-    return found
+        width = found.df.agg(F.max(F.col("hi") - F.col("lo"))).first()[0]
+        if width is None or width <= 1:
+            return found
+        step = F.ceil((F.col("hi") - F.col("lo")) / (PROBES + 1)).cast("int")
+        sides = F.filter(F.transform(F.sequence(F.lit(1), F.lit(PROBES)), lambda i: F.col("lo") + i * step), lambda e: e < F.col("hi"))
 
 
 def _neighbor_distances(coords: DataFrame, group: list[str], min_neighbors: int) -> DataFrame:
     """Coordinates whose n-th neighbour may lie one unit away or farther, with that distance.
 
-    It is infinite where the cells searched hold too few points, and then it exceeds ``REACH``.
+    It is infinite where the cells searched hold too few points, and then it exceeds ``REACH``. Half of that is
+    enough for coordinates with n neighbours in the cells of one unit around them.
     """
-    open_ones = unsettled(coords, group, 1.0, min_neighbors)
+    blocks = _block_totals(coords, group, 1.0).filter("own is not null")
+    placed = unsettled(coords, group, 1.0, min_neighbors).withColumns({"gx": cell("sx", 1.0), "gy": cell("sy", 1.0)})
+    reach = F.when(F.col("near") > min_neighbors, REACH / 2).otherwise(REACH)
+    open_ones = placed.join(blocks, [*group, "gx", "gy"]).select(*group, reach.alias("reach"), "sx", "sy")
+    others = coords.withColumn("reach", F.explode(F.array(F.lit(REACH / 2), F.lit(REACH))))
     nearest = Window.partitionBy(*group, "sx", "sy").orderBy("d2", "qx", "qy")
-    pairs = neighbor_pairs(open_ones, coords, group, REACH, left_is_subset=True)
+    pairs = neighbor_pairs(open_ones, others, [*group, "reach"], F.col("reach"), left_is_subset=True)
     closest = pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= min_neighbors + 1)
     enough = F.sum("w").over(nearest.rowsBetween(Window.unboundedPreceding, Window.currentRow)) > min_neighbors
     distance = F.sqrt(F.min(F.when(F.col("enough"), F.col("d2"))))
