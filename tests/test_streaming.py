@@ -133,6 +133,37 @@ def test_an_interrupted_load_loses_nothing_and_its_rerun_counts_once(spark, scra
     assert total() == {1: 3, 2: 5, 3: 1}
 
 
+def test_old_loads_are_read_from_a_snapshot(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "sums")
+    schema = spark.createDataFrame([], "k long, n long").schema
+    total = lambda stored: keyed.summed(stored, ["k"], ["n"])
+    one = spark.createDataFrame([(1, 1)], schema).coalesce(1)
+    monkeypatch.setattr(keyed, "FOLD_AFTER", 8)
+    for load in range(50):
+        keyed.fold(spark, path, schema, load, total)
+        keyed.add_load(one, path, load)
+    stored = keyed.loads(spark, path, schema)
+    assert total(stored).first().n == 50
+    assert len({os.path.dirname(f) for f in stored.inputFiles()}) <= 9
+    # A fold that died on the way: its folder has rows but was never finished.
+    one.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{path}_snapshots/upto=49-dead")
+    assert total(keyed.loads(spark, path, schema)).first().n == 50
+    assert total(keyed.loads(spark, path, schema, before=20)).first().n == 20
+
+
+def test_streams_stay_right_while_they_fold(spark, raw, scratch, monkeypatch):
+    monkeypatch.setattr(keyed, "FOLD_AFTER", 2)
+    landing = os.path.join(scratch, "landing")
+    _land(raw, landing, 0, 6, 6)
+    got = jobs.running_stats_stream(spark, landing, os.path.join(scratch, "a"), max_files=1, block_ids=100).toPandas()
+    points = keyed.latest_versions(jobs._stored(spark, os.path.join(scratch, "a", "points"))).toPandas()
+    assert_same_rows(points, brute.current_points(raw).drop(columns=["n_rows"]), ["point_id"])
+    folded = os.listdir(os.path.join(scratch, "a", "points_snapshots"))
+    assert len(folded) == 2
+    once = jobs.running_stats_stream(spark, landing, os.path.join(scratch, "b")).toPandas()
+    assert_same_rows(got, once, ["set_id"])
+
+
 def test_merged_table_is_right_after_every_batch(spark, scratch, data_root):
     raw = spark.read.parquet(os.path.join(data_root, "odd" if os.path.isdir(os.path.join(data_root, "odd")) else "sf0.001", "raw_points.parquet"))
     schema = lq._merged_schema(raw)
