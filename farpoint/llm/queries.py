@@ -52,7 +52,7 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences recognized in each document."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     return licences.scan_licences(docs).select("doc_id", "licence", "licences", "licence_sentences")
 
 

@@ -1,8 +1,8 @@
 """URL filtering by host and path rules and by long lists of single pages.
 
 Few rules decide about whole hosts or folders. Beyond them a list of pages may hold many millions of
-canonical URLs: it is first condensed into a blocked Bloom filter, whose size is fixed and which is
-broadcast. A URL sets or tests eight bits, one in each word of a single block. Only URLs that pass it
+canonical URLs: it is first condensed into a blocked Bloom filter, which grows with the list up to a
+stated size and is broadcast. A URL sets or tests eight bits, one in each word of a single block. Only URLs that pass it
 meet the list in an exact hash join, which removes the filter's false hits.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS = 8
-MAX_BLOCKS = 1 << 17  # 512 bits each, 8 MB in all
+MAX_BLOCKS = 1 << 20  # 512 bits each, 64 MB in all; up to 40 million URLs under 1% of other pages pass it
 URLS_PER_BLOCK = 32
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -70,14 +70,17 @@ def bloom_filter(listed: DataFrame, url: str, blocks: int) -> DataFrame:
     return listed.groupBy(_block(F.col(url), blocks).alias("_block")).agg(*bits)
 
 
-def listed_pages(pages: DataFrame, listed: DataFrame, url: str = "url", listed_url: str = "url") -> DataFrame:
+def listed_pages(
+    pages: DataFrame, listed: DataFrame, url: str = "url", listed_url: str = "url", max_blocks: int = MAX_BLOCKS
+) -> DataFrame:
     """``pages`` with ``listed``: whether the page is on the list, whichever way it is spelled.
 
     A column of that name is replaced. Null URLs are on no list; null or repeated entries of the
-    list change nothing.
+    list change nothing. ``max_blocks`` bounds the filter that every executor holds, 64 bytes each; a
+    longer list lets more pages through to the exact join and changes no result.
     """
     known = listed.select(canonical(F.col(listed_url)).alias("_page")).filter("_page is not null").distinct()
-    blocks = max(1, min(MAX_BLOCKS, -(-known.count() // URLS_PER_BLOCK)))
+    blocks = max(1, min(max_blocks, -(-known.count() // URLS_PER_BLOCK)))
     columns = [c for c in pages.columns if c != "listed"]
     spelled = pages.select(*columns, canonical(F.col(url)).alias("_page")).withColumn("_block", _block(F.col("_page"), blocks))
     tested = spelled.join(F.broadcast(bloom_filter(known, "_page", blocks)), "_block", "left")

@@ -202,7 +202,7 @@ The above copyright notice and this permission notice shall be included in all
 copies or substantial portions of the Software.
 
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND""",
-    ("BSD", "bsd-grant bsd-source bsd-binary"): """Copyright (c) 2020, Ada Example
+    ("BSD-2-Clause", "bsd-grant bsd-source bsd-binary"): """Copyright (c) 2020, Ada Example
 
 Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met:
@@ -215,6 +215,41 @@ modification, are permitted provided that the following conditions are met:
    and/or other materials provided with the distribution.
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS""",
+    ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorse"): """Copyright (c) 2020, Ada Example
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors
+   may be used to endorse or promote products derived from this software
+   without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS""",
+    ("ISC", "isc-grant"): """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    ("MPL-2.0", "mpl-form"): """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ("GPL-2.0", "gpl-terms version-2"): """This program is free software; you can redistribute it and/or
+modify it under the terms of the GNU General Public License
+as published by the Free Software Foundation; either version 2
+of the License, or (at your option) any later version.""",
+    ("LGPL-2.1", "lgpl-terms version-2-1"): """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    ("GPL-3.0", "gpl-terms version-3"): """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 3 of the License, or
+(at your option) any later version.""",
     ("GPL-3.0", "gpl-free gpl-copy"): """    Copyright (C) 2020  Ada Example
 
     This program is free software: you can redistribute it and/or modify
@@ -274,3 +309,19 @@ def test_licences_on_lines_and_across_line_ends_are_both_found(spark):
     }
     found = licences.scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert {r.text: (r.licences, r.licence_sentences) for r in found} == texts
+
+
+def test_licences_from_tables_of_the_caller(spark):
+    # A made-up licence, and copies of one text beside texts that match nothing.
+    sentences = spark.createDataFrame([("share", "Share this freely!"), ("name", "Name its author.")], "sentence_id string, sentence string")
+    rules = spark.createDataFrame([(0, "Both", ["share", "name"]), (1, "Share", ["share"]), (2, "None", [])], "priority int, licence string, sentence_ids array<string>")
+    long = "Nothing to see. " * 50_000 + "Share this freely. Name its author."
+    texts = {"Share this freely. Name its author.": ["Both"], "Name its author. Share this freely.": ["Share"], long: ["Both"], "": [], "Other.": []}
+    docs = spark.createDataFrame([(t, "x", "y") for t in [*texts, *texts, None]], "text string, uses string, digest string")
+    scan = lambda rows: licences.scan_licences(rows, sentences=sentences, rules=rules, hint=None)
+    found = scan(docs).collect()
+    assert len(found) == 2 * len(texts) + 1
+    assert all((r.licences, r.uses, r.digest) == (texts.get(r.text, []), "x", "y") for r in found)
+    assert scan(docs.limit(0)).count() == 0
+    apart = "\n\n".join([NOTICES["BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorse"], NOTICES["BSD-2-Clause", "bsd-grant bsd-source bsd-binary"]])
+    assert licences.scan_licences(spark.createDataFrame([(apart,)], "text string")).first().licences == ["BSD-3-Clause", "BSD-2-Clause"]
