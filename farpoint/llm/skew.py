@@ -19,7 +19,8 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, uses: str, spread: Colu
     total = table.agg(F.sum(uses)).first()[0] or 0
     found = F.struct(*values)
     hot = table.filter(F.col(uses) * HOT_KEYS > total).select(key, found.alias("_hot"))
-    cold = table.select(key, F.lit(0).cast("bigint").alias("_place"), found.alias("_cold"))
+    # Always 0, but no constant: Spark would take a constant out of the join key, and all spread rows would meet again.
+    cold = table.select(key, (F.col(uses).cast("bigint") % 1).alias("_place"), found.alias("_cold"))
     alone = F.col("_hot").isNotNull() | F.col(key).isNull()
     rows = rows.join(F.broadcast(hot), key, "left").withColumn("_place", F.when(alone, F.xxhash64(spread).bitwiseOR(F.lit(1))).otherwise(F.lit(0)))
     rows = rows.join(cold, [key, "_place"], "left").withColumn("_found", F.coalesce("_hot", "_cold"))
