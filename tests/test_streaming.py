@@ -178,14 +178,17 @@ def test_merged_table_is_right_after_every_batch(spark, scratch, data_root):
 
 def test_file_loads_do_not_depend_on_their_order(spark, data_root):
     lines = spark.read.parquet(os.path.join(data_root, "sf0.001", "csv_lines.parquet"))
-    results = []
+    results, rejected = [], []
     for order in (1, -1):
         out = tempfile.mkdtemp(prefix="farpoint-test-")
         for load, half in enumerate([0, 1][::order]):
             fq.load_point_files(spark, lines.filter(F.col("file_id") % 2 == half), out, load)
         results.append(fq.loaded_points(spark, out).toPandas())
+        rejected.append(fq.quarantined_lines(spark, out).toPandas())
         assert dict(fq.loaded_points(spark, out).dtypes)["set_id"] == "bigint"
     assert_same_rows(*results, ["file_id", "line_no"])
+    assert len(rejected[0])
+    assert_same_rows(*rejected, ["file_id", "line_no"])
 
 
 def test_uploaded_files_stream_equals_batch_load(spark, data_root, scratch):
