@@ -32,14 +32,18 @@ GRID_SIDE = 0.1
 TOP_N = 10
 # Points measured before this instant train the frozen models; later points are scored.
 TRAINING_CUTOFF = "2026-03-01T00:00:00Z"
-# Sample size aimed at per set when fitting on a sample; smaller sets are used whole.
-SAMPLE_TARGET = 2000
 
 
 def latest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pts.current_points(tables.raw_points(spark, tables_dir))
 
 
+def stored_latest_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest points, written once to the shared folder for jobs that go through them several times."""
+    cur = latest_points(spark, tables_dir).select(GROUP, KEY, "x", "y", "observed_at")
+    return sinks.store(spark, cur, scratch_path(spark, "latest-points"))
+
+
 def _prepared(spark: SparkSession, tables_dir: str, extra: tuple[str, ...] = (), complete: bool = False) -> detect.Prepared:
     cur = latest_points(spark, tables_dir).select(GROUP, KEY, "x", "y", *extra)
     if complete:
@@ -546,33 +550,39 @@ def store_model(spark: SparkSession, model: detect.FrozenModel, path: str) -> de
     return detect.FrozenModel(parts["prep"], parts["centres"], parts["thresholds"], model.group, model.k)
 
 
+def _fit_before_cutoff(spark: SparkSession, latest: DataFrame, model_dir: str) -> detect.FrozenModel:
+    training = latest.filter(F.col("observed_at") < training_cutoff()).select(GROUP, KEY, "x", "y")
+    return store_model(spark, detect.fit_frozen(training, GROUP, KEY), model_dir)
+
+
 def frozen_set_model(spark: SparkSession, tables_dir: str, model_dir: str) -> detect.FrozenModel:
     """Fits the per-set Euclidean models on points measured before the cutoff and stores them."""
-    cur = latest_points(spark, tables_dir)
-    training = cur.filter(F.col("observed_at") < training_cutoff()).select(GROUP, KEY, "x", "y")
-    return store_model(spark, detect.fit_frozen(training, GROUP, KEY), model_dir)
+    return _fit_before_cutoff(spark, latest_points(spark, tables_dir), model_dir)
 
 
-def score_with_frozen_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scores points measured from the cutoff on against models fitted on earlier points."""
+def _score_after_cutoff(spark: SparkSession, latest: DataFrame, output_dir: str | None) -> DataFrame:
     out = output_dir or scratch_path(spark, "frozen-model")
-    model = frozen_set_model(spark, tables_dir, f"{out}/model")
-    cur = latest_points(spark, tables_dir)
-    later = cur.filter(F.col("observed_at") >= training_cutoff()).select(GROUP, KEY, "x", "y")
+    model = _fit_before_cutoff(spark, latest, f"{out}/model")
+    later = latest.filter(F.col("observed_at") >= training_cutoff()).select(GROUP, KEY, "x", "y")
     return detect.score_frozen(later, model).select(*DETECT_COLUMNS)
 
 
-def sample_fit_detect(spark: SparkSession, tables_dir: str, seed: int = 7) -> DataFrame:
+def score_with_frozen_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Scores points measured from the cutoff on against models fitted on earlier points."""
+    return _score_after_cutoff(spark, stored_latest_points(spark, tables_dir), output_dir)
+
+
+def sample_fit_detect(spark: SparkSession, tables_dir: str, seed: int = 7, sample_size: int = 2000) -> DataFrame:
     """Fits fill values, scaler, centres and thresholds on a random sample of each set, then
     flags every point of the set with that model.
 
-    Each set is sampled at a rate aimed at about 2,000 points (small sets are used whole), with a
+    Each set is sampled at a rate aimed at ``sample_size`` points (smaller sets are used whole), with a
     seeded hash of the point id, so a rerun draws the same sample.
     """
-    cur = latest_points(spark, tables_dir).select(GROUP, KEY, "x", "y")
+    cur = stored_latest_points(spark, tables_dir).select(GROUP, KEY, "x", "y")
     sizes = detect.settle(cur.groupBy(GROUP).agg(F.count(F.lit(1)).alias("_n")))
-    rate = F.least(F.lit(1.0), F.lit(float(SAMPLE_TARGET)) / F.col("_n"))
-    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(KEY)), F.lit(1_000_000)).cast("double") / F.lit(1_000_000.0))
+    rate = F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("_n"))
+    draw = F.xxhash64(F.lit(seed), F.col(KEY)).cast("double") / F.lit(2.0**64) + 0.5
     sample = cur.join(sizes.joinable(), on=GROUP).filter(draw < rate).drop("_n")
     model = detect.fit_frozen(sample, GROUP, KEY)
     return detect.score_frozen(cur, model).select(*DETECT_COLUMNS)
@@ -611,10 +621,10 @@ def frozen_model_drift(spark: SparkSession, tables_dir: str, output_dir: str | N
     One row per set with scored points: n_points, n_outliers_frozen, n_outliers_refit and
     n_changed, the points whose verdict differs.
     """
-    frozen = score_with_frozen_model(spark, tables_dir, output_dir).select(
-        GROUP, KEY, F.col("is_outlier").alias("frozen_flag")
-    )
-    refit = _euclidean(spark, tables_dir).select(KEY, F.col("is_outlier").alias("refit_flag"))
+    latest = stored_latest_points(spark, tables_dir)
+    frozen = _score_after_cutoff(spark, latest, output_dir).select(GROUP, KEY, F.col("is_outlier").alias("frozen_flag"))
+    prepared = detect.prepare(latest.select(GROUP, KEY, "x", "y"), GROUP, KEY)
+    refit = detect.euclidean_flags(detect.cluster(prepared)).select(KEY, F.col("is_outlier").alias("refit_flag"))
     both = frozen.join(refit, on=KEY)
     return both.groupBy(GROUP).agg(
         F.count(F.lit(1)).alias("n_points"),
