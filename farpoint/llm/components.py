@@ -3,7 +3,8 @@
 Each round replaces links by links to smaller nodes: first every node passes its larger
 neighbours to the smallest node it knows, then its smaller ones. The links of a component shrink
 to a star around its smallest node in a logarithmic number of rounds. Only minima and joins are
-used, so no component, however large, meets in one task.
+used, so no component, however large, meets in one task, and the joins are by shuffle, so none has to
+fit into the driver.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ def _stars(pairs: DataFrame, larger: bool) -> DataFrame:
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else pairs
     least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
     moved = both.filter("b > a") if larger else both
-    out = moved.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    out = moved.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not larger:
         out = out.unionByName(least.select("a", F.col("least").alias("b")))
     return out.filter("a > b").distinct()

@@ -10,6 +10,9 @@ Copies collapse to one fingerprint first. An anchor where many fingerprints meet
 blocks, and the comparisons of its blocks to several tasks. A comparison of two blocks returns a
 spanning star of each connected group in them, never all pairs, so links grow with the number of
 fingerprints.
+
+All tables here grow with the documents, so they are joined by shuffle: Spark would broadcast some of
+them, and a broadcast table must fit into the driver.
 """
 
 from __future__ import annotations
@@ -114,9 +117,9 @@ def links(prints: DataFrame, fp: str = "fp", bits: int = MAX_BITS) -> DataFrame:
     prints = prints.select(F.col(fp).alias("fp"))
     cells = prints.select("fp", F.posexplode(meeting_points("fp")).alias("place", "anchor"))
     homes = cells.filter("place < 2").select("anchor").distinct()
-    met = cells.join(homes, "anchor").checkpoint()
+    met = cells.join(homes.hint("merge"), "anchor").checkpoint()
     sizes = met.groupBy("anchor").agg(F.count("*").alias("size")).filter("size > 1")
-    dealt = met.join(sizes, "anchor").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
+    dealt = met.join(sizes.hint("merge"), "anchor").withColumn("blocks", F.ceil(F.col("size") / BLOCK))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64("fp"), "blocks"))
     guests = dealt.groupBy("anchor", "blocks", "block").agg(F.collect_list("fp").alias("guests"))
     guests = guests.withColumn("part", F.explode(F.sequence(F.lit(0), F.floor((F.col("blocks") - 1) / HOMES_PER_TASK))))
@@ -128,7 +131,7 @@ def links(prints: DataFrame, fp: str = "fp", bits: int = MAX_BITS) -> DataFrame:
         both = [[x.values.to_numpy() for x in column] for column in (a, b)]
         return pa.array(_stars(*both, bits), pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
-    meetings = hosts.select("anchor", "part", "homes").join(guests.select("anchor", "part", "guests"), ["anchor", "part"])
+    meetings = hosts.select("anchor", "part", "homes").join(guests.select("anchor", "part", "guests").hint("merge"), ["anchor", "part"])
     return meetings.select(F.explode(compare("homes", "guests")).alias("link")).select("link.*").distinct()
 
 
@@ -143,14 +146,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     marked = docs.select(F.col(key).alias("key"), fingerprint(F.col(text), width).alias("fp")).checkpoint()
     prints = marked.groupBy("fp").agg(F.min("key").alias("least"))
     groups = components(links(prints, "fp", bits)).withColumnRenamed("node", "fp")
-    prints = prints.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
+    prints = prints.join(groups.hint("merge"), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     names = prints.groupBy("component").agg(F.min("least").alias("name"))
-    prints = prints.join(names, "component").select("fp", "name")
-    return marked.join(prints, "fp").select(F.col("key").alias(key), F.col("fp").alias("fingerprint"), F.col("name").alias("component"))
+    prints = prints.join(names.hint("merge"), "component").select("fp", "name")
+    return marked.join(prints.hint("merge"), "fp").select(F.col("key").alias(key), F.col("fp").alias("fingerprint"), F.col("name").alias("component"))
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 3, bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` whose key names their component, one row each; rows without a key stay."""
     named = near_duplicates(docs, key, text, width, bits).filter(F.col(key) == F.col("component")).select(key)
-    kept = docs.join(named, key, "left_semi").dropDuplicates([key])
+    kept = docs.join(named.hint("merge"), key, "left_semi").dropDuplicates([key])
     return kept.unionByName(docs.filter(F.col(key).isNull()))

@@ -161,3 +161,10 @@ def test_a_busy_anchor_is_shared_by_many_tasks(spark):
     for value in rng.choice(values, 50):
         close = values[np.bitwise_count((values ^ value).view(np.uint64)) <= 3]
         assert len({groups.get(int(v), int(v)) for v in close}) == 1
+
+
+def test_no_table_of_fingerprints_is_broadcast(spark):
+    docs = spark.range(60).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("some text"), F.col("id") % 40).alias("text"))
+    for found in (simhash.near_duplicates(docs), simhash.links(spark.range(60), "id"), simhash.one_of_each(docs)):
+        found.collect()
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
