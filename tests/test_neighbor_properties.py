@@ -33,3 +33,17 @@ def test_counts_and_flags_match_brute_force(spark, rows, radius, min_neighbors):
             assert flags[i] is False
         if hi < min_neighbors:
             assert flags[i] is True
+
+
+def test_dense_points_are_counted_without_measuring_most_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(0, 0.03, (2, 3000))
+    expected = ((x[:, None] - x) ** 2 + (y[:, None] - y) ** 2 <= 0.01).sum(axis=1)
+    measured, band = [], nb._band
+    monkeypatch.setattr(nb, "_band", lambda low, high, *rest: measured.append((high - low).sum()) or band(low, high, *rest))
+    assert (nb._weights_within(x, y, x, y, np.ones(3000, np.int64), 0.1) == expected).all()
+    assert sum(measured) < 0.4 * expected.sum()
+    monkeypatch.setattr(nb, "TILE_ROWS", 500)  # tiles are counted in parts
+    points = spark.createDataFrame([(1, i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "g long, i long, sx double, sy double")
+    counts = {r.i: r.n_neighbors_0 for r in nb.neighbor_counts(points, ["g"], [0.1]).collect()}
+    assert [counts[i] + 1 for i in range(3000)] == expected.tolist()
