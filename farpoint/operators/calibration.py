@@ -88,7 +88,7 @@ def _neighbor_distances(coords: DataFrame, group: list[str], min_neighbors: int)
     open_ones = placed.join(blocks, [*group, "gx", "gy"]).select(*group, reach.alias("reach"), "sx", "sy")
     others = coords.withColumn("reach", F.explode(F.array(F.lit(REACH / 2), F.lit(REACH))))
     nearest = Window.partitionBy(*group, "sx", "sy").orderBy("d2", "qx", "qy")
-    pairs = neighbor_pairs(open_ones, others, [*group, "reach"], F.col("reach"), left_is_subset=True)
+    pairs = neighbor_pairs(open_ones, others, [*group, "reach"], F.col("reach"))
     closest = pairs.withColumn("place", F.row_number().over(nearest)).filter(F.col("place") <= min_neighbors + 1)
     enough = F.sum("w").over(nearest.rowsBetween(Window.unboundedPreceding, Window.currentRow)) > min_neighbors
     distance = F.sqrt(F.min(F.when(F.col("enough"), F.col("d2"))))

@@ -47,3 +47,10 @@ def test_dense_points_are_counted_without_measuring_most_pairs(spark, monkeypatc
     points = spark.createDataFrame([(1, i, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))], "g long, i long, sx double, sy double")
     counts = {r.i: r.n_neighbors_0 for r in nb.neighbor_counts(points, ["g"], [0.1]).collect()}
     assert [counts[i] + 1 for i in range(3000)] == expected.tolist()
+
+
+def test_flags_copy_only_the_points_in_doubt(spark):
+    """Sparse points would otherwise be exchanged once for each of the many cells around them."""
+    points = spark.createDataFrame([(1, 0.0, 0.0), (1, 9.0, 9.0)], "g long, sx double, sy double")
+    plan = nb.radius_outliers(points, ["g"], 0.1, 5)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1
