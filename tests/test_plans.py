@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
 
+from pyspark.sql import functions as F
+
+from farpoint.plans import detect
 from farpoint.plans import point_queries as pq
 
 
@@ -29,3 +33,16 @@ def test_neighbour_join_is_an_equi_join(spark, small_dir):
     plan = _plan(pq.radius_neighbor_counts(spark, small_dir))
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan or "BroadcastHashJoin" in plan
+
+
+def test_scoring_code_is_short_enough_for_the_jvm_to_compile(spark):
+    """The JVM interprets methods of more than 8,000 bytes, which takes several times as long."""
+    points = spark.range(60).selectExpr("1L AS set_id", "id AS point_id", "cast(id % 7 AS double) AS x", "cast(id % 11 AS double) AS y")
+    flagged = detect.both_flags(detect.cluster(detect.prepare(points)))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = spark._jvm.PythonSQLUtils.explainString(flagged.groupBy("set_id").agg(F.count_if("m_outlier"), F.count_if("is_outlier"))._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
