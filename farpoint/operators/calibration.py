@@ -85,7 +85,7 @@ def _neighbor_distances(coords: DataFrame, group: list[str], min_neighbors: int)
     blocks = _block_totals(coords, group, 1.0).filter("own is not null")
     placed = unsettled(coords, group, 1.0, min_neighbors).withColumns({"gx": cell("sx", 1.0), "gy": cell("sy", 1.0)})
     reach = F.when(F.col("near") > min_neighbors, REACH / 2).otherwise(REACH)
-    open_ones = placed.join(blocks, [*group, "gx", "gy"]).select(*group, reach.alias("reach"), "sx", "sy")
+    open_ones = settle(placed.join(blocks, [*group, "gx", "gy"]).select(*group, reach.alias("reach"), "sx", "sy")).df
     others = coords.withColumn("reach", F.explode(F.array(F.lit(REACH / 2), F.lit(REACH))))
     nearest = Window.partitionBy(*group, "sx", "sy").orderBy("d2", "qx", "qy")
     pairs = neighbor_pairs(open_ones, others, [*group, "reach"], F.col("reach"))

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from farpoint.operators import neighbors as nb
+from farpoint.plans import detect
 
 # coordinates on a 0.025 lattice, so many points sit exactly on cell edges and many repeat
 coord = st.integers(min_value=-12, max_value=12).map(lambda i: i * 0.025)
@@ -54,3 +55,10 @@ def test_flags_copy_only_the_points_in_doubt(spark):
     points = spark.createDataFrame([(1, 0.0, 0.0), (1, 9.0, 9.0)], "g long, sx double, sy double")
     plan = nb.radius_outliers(points, ["g"], 0.1, 5)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Generate explode") == 1
+
+
+def test_few_outliers_are_attached_without_moving_the_points(spark):
+    points = spark.createDataFrame([(1, i, i % 7 / 1e3, i % 5 / 1e3) for i in range(60)] + [(1, 60, 9.0, 9.0)], "set_id long, point_id long, x double, y double")
+    flagged = detect.radius_flags(detect.prepare(points))
+    assert "hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert [r.point_id for r in flagged.filter("is_outlier").collect()] == [60]
