@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -113,34 +113,20 @@ def point_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per hourly load: rows, distinct points, points first seen, late rows, arrival span.
 
-    The log is shuffled once, by point_id. Per point, the loads that carried it (a handful)
-    are gathered with their row counts; each becomes a contribution to its load, marked new for
-    the point's smallest batch_id. Only those contributions, combined map-side, move by load.
+    The log is shuffled once, by point_id. There each row is compared with the one before it, in order of
+    load, so that a task sorts its rows and holds no table of points. Only sums, combined map-side, move by load.
     """
     raw = tables.raw_points(spark, tables_dir).select("batch_id", "point_id", "observed_at", "received_at")
-    per_point_batch = raw.repartition("point_id").groupBy("point_id", "batch_id").agg(
+    before = F.lag(F.struct("batch_id")).over(Window.partitionBy("point_id").orderBy("batch_id"))
+    last = F.col("_before.batch_id")
+    return raw.withColumn("_before", before).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("_before").isNull() | ~last.eqNullSafe(F.col("batch_id"))).alias("n_points"),
+        F.count_if(F.col("batch_id").isNotNull() & last.isNull()).alias("n_new_points"),
         F.count_if(is_late()).alias("n_late_rows"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
     )
-    per_point = per_point_batch.groupBy("point_id").agg(
-        F.collect_list(
-            F.struct("batch_id", "n_rows", "n_late_rows", "first_received_at", "last_received_at")
-        ).alias("_loads"),
-        F.min("batch_id").alias("_first"),
-    )
-    loads = per_point.select("_first", F.explode("_loads").alias("l")).select(
-        "l.*", (F.col("l.batch_id") == F.col("_first")).alias("_new")
-    )
-    return loads.groupBy("batch_id").agg(
-        F.sum("n_rows").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_points"),
-        F.count_if("_new").alias("n_new_points"),
-        F.sum("n_late_rows").alias("n_late_rows"),
-        F.min("first_received_at").alias("first_received_at"),
-        F.max("last_received_at").alias("last_received_at"),
-    )
 
 
 def orphan_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from farpoint.plans import detect
+from farpoint.plans import detect, log_queries
 from farpoint.plans import point_queries as pq
 
 
@@ -46,3 +46,8 @@ def test_scoring_code_is_short_enough_for_the_jvm_to_compile(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000
+
+
+def test_load_report_gathers_no_lists(spark, small_dir):
+    plan = _plan(log_queries.batch_load_report(spark, small_dir))
+    assert "collect_list" not in plan and plan.count("hashpartitioning(point_id") == 1
