@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farpoint.operators import kmeans as km
 from farpoint.operators import models
@@ -50,3 +51,18 @@ def test_small_groups_are_fitted_within_tasks(spark, monkeypatch, limit):
     assert list(got.index) == list(expected.index)
     assert (got.rounds == expected.rounds).all()
     assert np.allclose(got[["center_x", "center_y"]], expected[["center_x", "center_y"]], rtol=1e-12, atol=1e-12)
+
+
+def test_many_small_groups_share_one_pass_over_the_points(spark, monkeypatch):
+    """Their centres may be few enough to broadcast; still no round is a job of its own."""
+    points = spark.range(3000).select((F.col("id") % 300).alias("g"), F.col("id").alias("key"), F.rand(1).alias("sx"), F.rand(2).alias("sy")).persist()
+    start = km.initial_centres(points, ["g"], "key", 5)
+    monkeypatch.setattr(km, "GROUPS_PER_ROUND", 300, raising=False)
+    expected = km.fit_kmeans(points, ["g"], start, 5).df.toPandas().sort_values(["g", "cluster_id"])
+    monkeypatch.setattr(km, "GROUPS_PER_ROUND", 299, raising=False)
+    monkeypatch.delattr(km, "_fit_on_driver")
+    fitted = km.fit_kmeans(points, ["g"], start, 5)
+    got = fitted.df.toPandas().sort_values(["g", "cluster_id"])
+    assert fitted.small
+    assert (got.rounds.to_numpy() == expected.rounds.to_numpy()).all()
+    assert np.allclose(got[["center_x", "center_y"]].to_numpy(), expected[["center_x", "center_y"]].to_numpy(), rtol=1e-12)
