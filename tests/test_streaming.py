@@ -103,6 +103,25 @@ def test_scores_match_frozen_batch_scoring(spark, raw, scratch, data_root):
     assert_same_rows(days.toPandas(), exp, ["set_id", "day"])
 
 
+def test_versions_are_not_shuffled_to_meet_their_scores(spark, raw, scratch, data_root):
+    model = pq.frozen_set_model(spark, os.path.join(data_root, "sf0.001"), os.path.join(scratch, "model"))
+    day = pq.training_cutoff() + F.expr("interval 1 day")
+    known = model.centres.df.first().set_id
+    rows = [(1, known, 1.0, False), (2, known, None, False), (3, -1, 1.0, False), (4, known, 1.0, True), (None, known, 1.0, False)]
+    versions = spark.createDataFrame(rows, "point_id long, set_id long, x double, early boolean").select(
+        "point_id", "set_id", "x", F.lit(2.0).alias("y"), F.when(~F.col("early"), day).alias("observed_at"), day.alias("received_at"), F.lit("a").alias("source")
+    )
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        scored = jobs._score_versions(versions, model, pq.training_cutoff())
+        assert "hashpartitioning(point_id" not in scored._jdf.queryExecution().executedPlan().toString()
+        got = {r.point_id: (r.scored, r.was_imputed, r.x) for r in scored.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == {1: (True, False, 1.0), 2: (True, True, None), 3: (False, None, 1.0), 4: (False, None, 1.0), None: (False, None, 1.0)}
+
+
 def test_corrections_leave_no_trace_in_running_stats(spark, scratch):
     landing, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
     os.makedirs(landing)
