Test larger radii only on outliers of smaller ones (radius_sweep)

Symptom: radius_sweep went through all distinct coordinates four times for each of its four radii, and moved them to their neighbours for each.
Evidence: on 3.7 million rows its plans scanned cached tables 54 times, and the pair tests of the larger radii repeated those of the smaller ones.
Fix: an outlier is one for every smaller radius too, so each radius tests only the outliers of the one before; points in doubt are found once, and few enough are broadcast instead of moving the others.
Effect: at 1 GB of input CPU 1259 -> 954 s, shuffle 4.22 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 13.42 -> 9.52 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 5536 -> 3399 s, shuffle 49.92 -> 25.65 GB, spill 1.16 -> 0.48 GB, read 96.31 -> 55.04 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1196 -> 1040 s, shuffle 4.21 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 13.41 -> 9.52 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -8,6 +8,7 @@ folder and joined by shuffle, where adaptive execution can still split a hot gro
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,17 @@ class Settled:
         return F.broadcast(self.df) if self.small else self.df
 
 
-def settle(df: DataFrame, max_rows: int | None = None) -> Settled:
-    """Compute a model table once and cut its lineage, checking its size on the way."""
+def settle(df: DataFrame, max_rows: int | None = None, costly: bool = False) -> Settled:
+    """Compute a model table once and cut its lineage, checking its size on the way.
+
+    A table found to be large is computed again to be checkpointed, unless it is ``costly``: then its rows are
+    cached in between.
+    """
+    if costly:
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        settled = settle(cached, max_rows)
+        cached.unpersist()
+        return settled
     spark = df.sparkSession
     max_rows = MAX_BROADCAST_ROWS if max_rows is None else max_rows
     head = df.limit(max_rows + 1).toArrow()

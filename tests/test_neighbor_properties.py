@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from farpoint.operators import models
 from farpoint.operators import neighbors as nb
 from farpoint.plans import detect
 
@@ -62,3 +65,30 @@ def test_few_outliers_are_attached_without_moving_the_points(spark):
     flagged = detect.radius_flags(detect.prepare(points))
     assert "hashpartitioning" not in flagged._jdf.queryExecution().executedPlan().toString()
     assert [r.point_id for r in flagged.filter("is_outlier").collect()] == [60]
+
+
+@pytest.mark.parametrize("broadcast", [1, 200_000])
+def test_larger_radii_test_only_the_outliers_of_smaller_ones(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(models, "MAX_BROADCAST_ROWS", broadcast)
+    rng = np.random.default_rng(4)
+    rows = [(g, float(x), float(y)) for g in (1, 2, None) for x, y in rng.normal(0, g or 1, (150, 2)).round(2)]
+    rows += [(1, float("nan"), 0.0), (1, float("inf"), 0.0), (2, 1e300, 1.0), (2, 1e300, 1.0)] + rows[:20]
+    points = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "i long, g long, sx double, sy double").persist()
+    alone = {r: {x.i: x.is_outlier for x in nb.radius_outliers(points, ["g"], r, 3).collect()} for r in (0.1, 0.2, 0.4, 1.5)}
+    assert len({sum(flags.values()) for flags in alone.values()}) == 4
+    searched, uncrowded = [], nb.uncrowded
+    monkeypatch.setattr(nb, "uncrowded", lambda coords, group, radius, least: searched.append(radius) or uncrowded(coords, group, radius, least))
+    radii = [0.4, 0.1, 1.5, 0.2]
+    for row in nb.radius_outliers_multi(points, ["g"], radii, 3, at_once=True).collect():
+        assert [row[f"is_outlier_{k}"] for k in range(4)] == [alone[r][row.i] for r in radii]
+    assert searched == [0.1, 1.5]  # 1.5 is too far from 0.4
+
+
+def test_points_in_doubt_are_found_once(spark, monkeypatch):
+    """However many there are, the points are not searched for them again when they meet their neighbours."""
+    monkeypatch.setattr(models, "MAX_BROADCAST_ROWS", 1)
+    seen = spark.sparkContext.accumulator(0)
+    points = spark.createDataFrame([(1, float(i), 0.0, 1) for i in range(50)], "g long, sx double, sy double, w long")
+    count = F.udf(lambda x: seen.add(1) or x, "double").asNondeterministic()
+    nb.neighbor_pairs(points.withColumn("sx", count("sx")), points, ["g"], 0.1).collect()
+    assert seen.value == 50
