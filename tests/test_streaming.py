@@ -225,3 +225,30 @@ def test_uploaded_files_stream_equals_batch_load(spark, data_root, scratch):
     assert_same_rows(got, batch, ["file_id", "line_no"])
     again = fq.ingest_point_files(spark, tables_dir, os.path.join(scratch, "batch")).toPandas()
     assert len(again) == len(batch)  # rerunning over loaded files adds no rows
+
+
+def _log(spark, rows):
+    day = F.lit("2026-01-01T00:00:00Z").cast("timestamp")
+    frame = spark.createDataFrame(rows, "point_id long, set_id long, x double, hour int").withColumn("at", day + F.expr("make_dt_interval(0, hour)"))
+    return frame.select("point_id", "set_id", "x", F.col("x").alias("y"), "at", F.lit(1).cast("long").alias("batch_id"), F.lit("a").alias("source")).select(
+        "point_id", "set_id", "x", "y", F.col("at").alias("observed_at"), F.col("at").alias("received_at"), "batch_id", "source"
+    )
+
+
+def test_the_first_load_is_gone_through_once(spark, scratch):
+    stored = jobs._stored(spark, os.path.join(scratch, "points"), before=0)
+    changes = keyed.version_changes(_log(spark, [(1, 1, 1.0, 0), (1, 1, 2.0, 1), (None, 1, 3.0, 0)]), stored)
+    assert changes._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.new.x, r.old) for r in changes.collect()) == [(2.0, None), (3.0, None)]
+
+
+def test_running_stats_read_no_stored_copy_of_the_batch(spark, scratch, monkeypatch):
+    landing, read, stored = os.path.join(scratch, "landing"), [], jobs._stored
+    monkeypatch.setattr(jobs, "_stored", lambda *given, **before: read.append(stored(*given, **before).count()) or stored(*given, **before))
+    # Points without an id belong to no block; point 2 moves to another set, and point 3's late version is older.
+    first = [(1, 1, 1.0, 0), (2, 1, 5.0, 0), (3, 1, 3.0, 2), (4, 1, None, 0), (None, 1, 9.0, 0), (5, None, 9.0, 0)]
+    for rows, want in ((first, {1: (4, 3, 3.0)}), ([(2, 2, 5.0, 1), (3, 1, 8.0, 1), (None, 1, 7.0, 1)], {1: (3, 2, 2.0), 2: (1, 1, 5.0)})):
+        _log(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        got = jobs.running_stats_stream(spark, landing, os.path.join(scratch, "out"))
+        assert {r.set_id: (r.n_points, r.n_usable_x, r.mean_x) for r in got.collect()} == want
+    assert read == [0, len(first)]
